@@ -97,5 +97,5 @@ def whole_seconds_between(later, earlier) -> Column:
 def parse_timestamp_text(c) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss[.fraction]' leniently; junk gives NULL."""
     text = F.trim(_col(c))
-    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$")
+    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$")
     return F.when(shaped, text.try_cast("timestamp_ntz"))
