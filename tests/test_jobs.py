@@ -7,7 +7,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cdrlake.operators.conform import CALL_SCHEMA, CUSTOMER_SCHEMA
 from cdrlake.plans import extract, job_queries, report

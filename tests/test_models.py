@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from cdrlake.operators import churn, segments
+from cdrlake.operators import segments
 from cdrlake.plans import model_queries as mq
 from tests.compare import duck_rows
 

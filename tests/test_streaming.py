@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cdrlake.plans import call_reports, stream_queries
 from cdrlake.sources.tables import read_calls
 from cdrlake.streaming import calls as sc
-from cdrlake.streaming import metrics as sm
 from tests.compare import assert_same_rows
 
 
