@@ -232,9 +232,18 @@ def rate_ratio(samples: DataFrame, numerator: str, denominator: str,
                grid: Grid, window: dt.timedelta) -> DataFrame:
     """Summed rate of ``numerator`` series over summed rate of ``denominator`` series."""
     rates = rate(samples.where(F.col("metric").isin(numerator, denominator)), grid, window)
-    sums = rates.groupBy("ts").agg(
+    return ratio_of_rates(rates, numerator, denominator)
+
+
+def ratio_of_rates(rates: DataFrame, numerator: str, denominator: str) -> DataFrame:
+    """Per time: summed numerator rates over summed denominator rates.
+
+    Rows exist where both sides have a rate; the value is NULL when the
+    denominator is 0.
+    """
+    sums = (rates.where(F.col("metric").isin(numerator, denominator)).groupBy("ts").agg(
         F.sum(F.when(F.col("metric") == numerator, F.col("value"))).alias("num"),
-        F.sum(F.when(F.col("metric") == denominator, F.col("value"))).alias("den"))
+        F.sum(F.when(F.col("metric") == denominator, F.col("value"))).alias("den")))
     return (sums.where(F.col("num").isNotNull() & F.col("den").isNotNull())
             .select("ts", F.try_divide("num", "den").alias("value")))
 
@@ -285,8 +294,14 @@ def bucket_rate_sums(samples: DataFrame, bucket_metric: str, grid: Grid,
                      window: dt.timedelta, by: Sequence[str]) -> DataFrame:
     """Rates of histogram bucket counters summed by ``by`` labels and ``le``."""
     rates = rate(samples.where(F.col("metric") == bucket_metric), grid, window)
+    return sum_bucket_rates(rates, bucket_metric, by)
+
+
+def sum_bucket_rates(rates: DataFrame, bucket_metric: str, by: Sequence[str]) -> DataFrame:
+    """Bucket rates of one histogram summed by ``by`` labels, ``le`` and time."""
     cols = [label_value("labels", name).alias(name) for name in by]
-    return (rates.select(*cols, label_value("labels", "le").alias("le"), "ts", "value")
+    return (rates.where(F.col("metric") == bucket_metric)
+            .select(*cols, label_value("labels", "le").alias("le"), "ts", "value")
             .groupBy(*by, "le", "ts").agg(F.sum("value").alias("value")))
 
 

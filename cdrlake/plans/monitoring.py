@@ -3,7 +3,7 @@
 Both reports are declared as lists of measures.  The samples are scanned
 once per report: every metric a report needs is resampled (or rated) in one
 pass, and each measure is then a filter and a small aggregate over that
-result.  Output rows are ``measure, series, ts, value``.
+result, materialised once.  Output rows are ``measure, series, ts, value``.
 """
 
 from __future__ import annotations
@@ -16,9 +16,20 @@ from pyspark.sql import functions as F
 from cdrlake.functions.labels import label_value
 from cdrlake.functions.levels import level_from_steps
 from cdrlake.operators import metrics as m
+from cdrlake.session import checkpoint_root
 
 OUTPUT = ["measure", "series", "ts", "value"]
 
+
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate read by many measures (reliable checkpoint).
+
+    Each measure filters it differently, so without this Spark would
+    recompute it once per measure.  It is one row per series and grid time.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 # Pod-level sums: (measure, metric, role or None for every pod).
 POD_SUMS = [
     ("drivers_running", "pod_running", "driver"),
@@ -43,10 +54,10 @@ def workload_report(samples: DataFrame, namespaces: str, grid: m.Grid,
     """Resource and JVM measures of application pods, filtered by namespace regex."""
     metrics = sorted({metric for _, metric, _ in POD_SUMS} | {metric for _, metric in POD_VALUES})
     picked = m.select_series(samples, metrics, matches={"namespace": namespaces})
-    aligned = m.resample(picked, grid, lookback).select(
+    aligned = _shared(m.resample(picked, grid, lookback).select(
         "metric", "ts", "value",
         label_value("labels", "role").alias("role"),
-        label_value("labels", "pod").alias("pod"))
+        label_value("labels", "pod").alias("pod")))
     # One aggregate for every role-level sum: per (metric, role, ts), then
     # the '_all' sums add up the roles (including pods with no role).
     by_role = aligned.groupBy("metric", "role", "ts").agg(F.sum("value").alias("value"))
@@ -103,7 +114,7 @@ def controller_report(samples: DataFrame, grid: m.Grid, lookback: dt.timedelta,
     come from the rates of the histogram buckets, per controller.
     """
     gauges = sorted({metric for _, metric in OPERATOR_SUMS} | {metric for _, metric in QUEUE_VALUES})
-    aligned = m.resample(m.select_series(samples, gauges), grid, lookback)
+    aligned = _shared(m.resample(m.select_series(samples, gauges), grid, lookback))
     parts = []
     for measure, metric in OPERATOR_SUMS:
         part = (aligned.where(F.col("metric") == metric).groupBy("ts")
@@ -125,11 +136,15 @@ def controller_report(samples: DataFrame, grid: m.Grid, lookback: dt.timedelta,
             parts.append(part.select(F.lit("queue_depth_level").alias("measure"), "series", "ts",
                                      F.when(level == "red", 1.0).when(level.isNotNull(), 0.0)
                                      .alias("value")))
-    mean_run = m.rate_ratio(samples, "app_run_seconds_sum", "app_run_seconds_count", grid, window)
+    # One rate pass over every counter the rates below need, shared by the
+    # ratio and the quantiles.
+    counters = ["app_run_seconds_sum", "app_run_seconds_count"] + [h for _, h in QUEUE_HISTOGRAMS]
+    rates = _shared(m.rate(m.select_series(samples, counters), grid, window))
+    mean_run = m.ratio_of_rates(rates, "app_run_seconds_sum", "app_run_seconds_count")
     parts.append(mean_run.select(F.lit("mean_successful_run_seconds").alias("measure"),
                                  F.lit("all").alias("series"), "ts", "value"))
     for measure, metric in QUEUE_HISTOGRAMS:
-        sums = m.bucket_rate_sums(samples, metric, grid, window, ["controller"])
+        sums = m.sum_bucket_rates(rates, metric, ["controller"])
         q = m.histogram_quantile(sums, QUANTILES, ["controller"])
         parts.append(q.select(
             F.concat(F.lit(measure + "_p"), (F.col("quantile") * 100).cast("int").cast("string"))
