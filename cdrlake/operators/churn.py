@@ -76,7 +76,7 @@ def churn_features(cdr: DataFrame, customers: DataFrame) -> DataFrame:
 def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                            regParam=0.01, elasticNetParam=0.0, standardization=True),
     ])
 
