@@ -80,7 +80,8 @@ SELECT service_type,
        COUNT(*)::BIGINT AS total_calls,
        COUNT(DISTINCT customer_id)::BIGINT AS unique_customers,
        SUM(duration_seconds)::DOUBLE / 60.0 AS total_minutes,
-       AVG(duration_seconds::DOUBLE) / 60.0 AS avg_call_duration,
+       SUM(duration_seconds)::DOUBLE / NULLIF(COUNT(duration_seconds), 0) / 60.0
+           AS avg_call_duration,
        SUM(cost)::DOUBLE AS total_revenue,
        SUM(cost)::DOUBLE / NULLIF(COUNT(cost), 0) AS avg_cost_per_call
 FROM cdr_records GROUP BY service_type
@@ -111,8 +112,8 @@ SELECT '2025-04-01 00:00:00' AS generated_at,
        (SELECT COUNT(*) FROM cdr_records)::BIGINT AS total_records,
        (SELECT COUNT(*) FROM per)::BIGINT AS unique_customers,
        (SELECT COALESCE(SUM(cost)::DOUBLE, 0.0) FROM cdr_records) AS total_revenue,
-       (SELECT COALESCE(AVG(duration_seconds::DOUBLE), 0.0) FROM cdr_records)
-           AS avg_call_duration_seconds,
+       (SELECT COALESCE(SUM(duration_seconds)::DOUBLE / NULLIF(COUNT(duration_seconds), 0),
+                        0.0) FROM cdr_records) AS avg_call_duration_seconds,
        (SELECT COUNT(*) FROM per WHERE calls < 5)::BIGINT AS high_churn_risk_customers
 """
 

@@ -121,11 +121,13 @@ def _grid_sql(grid: m.Grid) -> str:
             f"INTERVAL {grid.step_us} MICROSECOND)) AS t")
 
 
-def _resample_sql(metric: str, grid: m.Grid, lookback: dt.timedelta) -> str:
+def _resample_sql(metric: str, grid: m.Grid, lookback: dt.timedelta,
+                  where: str | None = None) -> str:
     lb = m._micros(lookback)
+    cond = where or f"metric = '{metric}'"
     return f"""
 SELECT s.metric, s.labels, g.t AS ts, arg_max(s.value, s.ts) AS value
-FROM (SELECT * FROM metric_samples WHERE metric = '{metric}' AND value IS NOT NULL) s
+FROM (SELECT * FROM metric_samples WHERE {cond} AND value IS NOT NULL) s
 JOIN ({_grid_sql(grid)}) g ON s.ts > g.t - INTERVAL {lb} MICROSECOND AND s.ts <= g.t
 GROUP BY s.metric, s.labels, g.t
 """
@@ -269,3 +271,25 @@ SELECT metric, labels, date_trunc('hour', ts) AS bucket_start, MIN(value) AS min
        arg_max(value, ts) AS last_value
 FROM (SELECT DISTINCT * FROM metric_samples) WHERE value IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def _workload_sql() -> str:
+    from cdrlake.plans.monitoring import POD_SUMS, POD_VALUES
+    metrics = sorted({x[1] for x in POD_SUMS} | {x[1] for x in POD_VALUES})
+    names = ", ".join(f"'{x}'" for x in metrics)
+    resampled = _resample_sql("", POD_GRID, POD_LOOKBACK,
+                              where=f"metric IN ({names}) AND regexp_full_match("
+                                    f"{_label('namespace')}, '.*')")
+    parts = []
+    for measure, metric, role in POD_SUMS:
+        cond = f"metric = '{metric}'" + (f" AND role = '{role}'" if role else "")
+        parts.append(f"SELECT '{measure}' AS measure, 'all' AS series, ts, SUM(value) AS value "
+                     f"FROM l WHERE {cond} GROUP BY ts")
+    for measure, metric in POD_VALUES:
+        parts.append(f"SELECT '{measure}', pod, ts, value FROM l WHERE metric = '{metric}'")
+    return (f"WITH r AS ({resampled}),\n"
+            f"l AS (SELECT metric, ts, value, {_label('role')} AS role, {_label('pod')} AS pod "
+            f"FROM r)\n" + "\nUNION ALL\n".join(parts))
+
+
+WORKLOAD_REPORT_SQL = _workload_sql()

@@ -29,6 +29,7 @@ CASES = [
     (q.metric_stale_series, q.METRIC_STALE_SERIES_SQL),
     (q.metric_dedup, q.METRIC_DEDUP_SQL),
     (q.metric_downsample, q.METRIC_DOWNSAMPLE_SQL),
+    (q.workload_report, q.WORKLOAD_REPORT_SQL),
 ]
 
 
