@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdrlake.functions.money import money_sum_or_zero
 from cdrlake.functions.text import norm_category
 from cdrlake.functions.timecols import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from cdrlake.session import checkpoint_root
 
 
 def call_sessions(cdr: DataFrame, gap_seconds: int = 1800,
@@ -24,6 +24,12 @@ def call_sessions(cdr: DataFrame, gap_seconds: int = 1800,
 
     A call opens a session when its start is more than the gap after the
     previous call's start (equal starts stay together).
+
+    Calls are sorted once, inside (customer, bucket) partitions, and reduced
+    to segments: runs of calls within one bucket that no gap separates.  The
+    segment table (one row per session piece, far smaller than the calls)
+    is checkpointed; a window over one row per (customer, bucket) then
+    decides which segments continue the previous bucket's last session.
     """
     gap = gap_seconds * MICROS_PER_SECOND
     width = bucket_seconds * MICROS_PER_SECOND
@@ -33,30 +39,38 @@ def call_sessions(cdr: DataFrame, gap_seconds: int = 1800,
              .withColumn("b", F.floor(F.col("t") / width)))
     in_bucket = Window.partitionBy("customer_id", "b").orderBy("t")
     calls = calls.withColumn("prev_t", F.lag("t").over(in_bucket))
-    calls = calls.withColumn("inner_open", (F.col("t") - F.col("prev_t") > gap).cast("int"))
     calls = calls.withColumn(
-        "inner_opens", F.sum(F.coalesce("inner_open", F.lit(0))).over(
+        "seg", F.sum((F.col("t") - F.col("prev_t") > gap).cast("int")).over(
             in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chunks = calls.groupBy("customer_id", "b").agg(
+    segments = calls.groupBy("customer_id", "b", F.coalesce("seg", F.lit(0)).alias("seg")).agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"),
-        F.sum(F.coalesce("inner_open", F.lit(0))).alias("n_inner"))
+        F.min("call_start_time").alias("start"),
+        F.max(F.greatest("call_start_time", "call_end_time")).alias("end"),
+        F.count(F.lit(1)).alias("calls"),
+        F.sum(F.col("cost").cast("decimal(20,2)")).alias("cost"))
+    checkpoint_root(cdr.sparkSession)
+    segments = segments.checkpoint(eager=True)
+    chunks = segments.groupBy("customer_id", "b").agg(
+        F.min("first_t").alias("chunk_first"), F.max("last_t").alias("chunk_last"),
+        F.max("seg").alias("n_inner"))
     across = Window.partitionBy("customer_id").orderBy("b")
-    chunks = chunks.withColumn("prev_last", F.lag("last_t").over(across))
+    chunks = chunks.withColumn("prev_last", F.lag("chunk_last").over(across))
     chunks = chunks.withColumn(
         "chunk_open",
-        (F.col("prev_last").isNull() | (F.col("first_t") - F.col("prev_last") > gap)).cast("long"))
+        (F.col("prev_last").isNull() | (F.col("chunk_first") - F.col("prev_last") > gap))
+        .cast("long"))
     chunks = chunks.withColumn(
         "offset", F.coalesce(F.sum(F.col("chunk_open") + F.col("n_inner")).over(
             across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = calls.join(chunks.select("customer_id", "b", "chunk_open", "offset"),
-                          ["customer_id", "b"])
+    numbered = segments.join(chunks.select("customer_id", "b", "chunk_open", "offset"),
+                             ["customer_id", "b"])
     numbered = numbered.withColumn(
-        "session_no", F.col("offset") + F.col("chunk_open") + F.col("inner_opens"))
+        "session_no", F.col("offset") + F.col("chunk_open") + F.col("seg"))
     return numbered.groupBy("customer_id", "session_no").agg(
-        F.min("call_start_time").alias("session_start"),
-        F.max(F.greatest("call_start_time", "call_end_time")).alias("session_end"),
-        F.count(F.lit(1)).alias("calls"),
-        money_sum_or_zero("cost").alias("total_cost"),
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("calls").cast("long").alias("calls"),
+        F.coalesce(F.sum("cost").cast("double"), F.lit(0.0)).alias("total_cost"),
     ).drop("session_no")
 
 
@@ -87,6 +101,9 @@ def concurrent_calls_peak(cdr: DataFrame, bucket_seconds: int = 60) -> DataFrame
         F.sum("net").alias("net_b"), F.max("run").alias("max_run"),
         F.sum(F.when(F.col("t") == F.col("b") * width, F.col("net"))).alias("net_at_start"))
     # One row per bucket that holds an event: bounded by span / bucket width.
+    # It feeds both the hour table and the hour grid, so it is materialised.
+    checkpoint_root(cdr.sparkSession)
+    buckets = buckets.checkpoint(eager=True)
     ordered = Window.orderBy("b")
     buckets = buckets.withColumn(
         "base", F.coalesce(F.sum("net_b").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),

@@ -42,9 +42,10 @@ def test_no_python_evaluation(spark, sf001, query):
         assert node not in plan
 
 
-def test_per_customer_windows_are_bucketed(spark, sf001):
-    """Session windows partition by (customer, bucket), never by customer over raw calls."""
+def test_sessions_sort_calls_once_and_window_only_over_buckets(spark, sf001):
+    """Raw calls are consumed once into checkpointed segments; the customer
+    window that remains runs over one row per (customer, bucket)."""
     plan = _plan(usage_queries.call_sessions(spark, sf001))
-    raw_windows = [line for line in plan.splitlines()
-                   if "Window [lag(t#" in line and "windowspecdefinition(customer_id" in line]
-    assert raw_windows and all(", b#" in line for line in raw_windows)
+    assert "FileScan parquet" not in plan
+    windows = [line for line in plan.splitlines() if " Window [" in line]
+    assert windows and all("lag(chunk_last" in w or "sum(_w" in w for w in windows)
