@@ -105,6 +105,14 @@ def registration_cohort_usage(spark: SparkSession, folder: str) -> DataFrame:
                                             read_calls(spark, folder))
 
 
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.customer_profile(read_customers(spark, folder), read_calls(spark, folder))
+
+
+def plan_service_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.plan_service_revenue(read_calls(spark, folder), read_customers(spark, folder))
+
+
 def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_unique_customers(read_calls(spark, folder))
 
@@ -362,3 +370,27 @@ SELECT destination_number, COUNT(*)::DOUBLE AS est_calls
 FROM cdr_records WHERE destination_number IS NOT NULL GROUP BY 1
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(destination_number) FROM cdr_records)
 """
+
+CUSTOMER_PROFILE_SQL = """
+WITH a AS (SELECT customer_id, COUNT(*) AS n, SUM(duration_seconds) AS secs, SUM(cost) AS spend,
+                  MIN(call_start_time) AS first_call, MAX(call_start_time) AS last_call
+           FROM cdr_records WHERE customer_id IS NOT NULL GROUP BY 1),
+     k AS (SELECT *, regexp_replace(phone_number, '[ \\-.()]', '', 'g') AS p FROM customers)
+SELECT k.customer_id, COALESCE(lower(trim(plan_type)), 'unknown') AS plan,
+       COALESCE(lower(trim(status)), 'unknown') AS status,
+       CASE WHEN regexp_full_match(p, '\\+[0-9]{8,15}') THEN p
+            WHEN regexp_full_match(p, '[0-9]{10}') THEN '+1' || p
+            WHEN regexp_full_match(p, '1[0-9]{10}') THEN '+' || p END AS phone_e164,
+       COALESCE(n, 0)::BIGINT AS calls, COALESCE(secs::DOUBLE / 60.0, 0.0) AS minutes,
+       COALESCE(spend::DOUBLE, 0.0) AS spend, first_call, last_call,
+       CASE WHEN COALESCE(n, 0) = 0 THEN 'none' WHEN n < 5 THEN 'High' WHEN n < 10 THEN 'Medium'
+            ELSE 'Low' END AS churn_risk_level
+FROM k LEFT JOIN a USING (customer_id)
+"""
+
+PLAN_SERVICE_REVENUE_SQL = """
+SELECT COALESCE(lower(trim(k.plan_type)), 'unknown') AS plan, c.service_type,
+       COUNT(*)::BIGINT AS calls, SUM(c.cost)::DOUBLE AS revenue
+FROM cdr_records c LEFT JOIN customers k ON c.customer_id = k.customer_id
+GROUP BY 1, 2
+"""

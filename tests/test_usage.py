@@ -33,6 +33,8 @@ CASES = [
     (q.churn_risk_by_plan, q.CHURN_RISK_BY_PLAN_SQL),
     (q.registration_cohort_usage, q.REGISTRATION_COHORT_USAGE_SQL),
     (q.heavy_hitter_destinations, q.HEAVY_HITTER_DESTINATIONS_SQL),
+    (q.customer_profile, q.CUSTOMER_PROFILE_SQL),
+    (q.plan_service_revenue, q.PLAN_SERVICE_REVENUE_SQL),
 ]
 
 
