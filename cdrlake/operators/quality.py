@@ -47,6 +47,21 @@ def split_valid(cdr: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def write_validated(cdr: DataFrame, out: str) -> tuple[str, str]:
+    """Write ``<out>/valid`` (rows unchanged) and ``<out>/quarantine`` (with reasons).
+
+    The reasons are computed once and the tagged rows checkpointed, so both
+    tables come from one pass over the input.
+    """
+    from cdrlake.session import checkpoint_root
+    from cdrlake.sources.sinks import write_parquet
+    checkpoint_root(cdr.sparkSession)
+    tagged = with_reasons(cdr).checkpoint(eager=True)
+    valid = write_parquet(tagged.where(F.col("reasons") == "").drop("reasons"), f"{out}/valid")
+    quarantine = write_parquet(tagged.where(F.col("reasons") != ""), f"{out}/quarantine")
+    return valid, quarantine
+
+
 def cdr_validation(cdr: DataFrame) -> DataFrame:
     """The quarantine: one row per call breaking a rule, with its reasons."""
     return split_valid(cdr)[1].select("cdr_id", "reasons")

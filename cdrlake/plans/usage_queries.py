@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrlake.operators import approx, quality, roster, sessions, usage
+from cdrlake.session import scratch_folder
 from cdrlake.sources.tables import read_calls, read_customers
 
 
@@ -64,8 +65,11 @@ def concurrent_calls_peak(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.concurrent_calls_peak(read_calls(spark, folder))
 
 
-def cdr_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.cdr_validation(read_calls(spark, folder))
+def cdr_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the valid and quarantined calls; return the quarantine's ids and reasons."""
+    out = out or scratch_folder(spark, "cdr_validation")
+    _, quarantine = quality.write_validated(read_calls(spark, folder), out)
+    return spark.read.parquet(quarantine).select("cdr_id", "reasons")
 
 
 def duplicate_calls(spark: SparkSession, folder: str) -> DataFrame:

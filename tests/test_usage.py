@@ -81,3 +81,13 @@ def test_sessions_split_hot_customer_across_buckets(spark):
                                      "call_end_time timestamp_ntz, cost decimal(10,2)")
     got = sorted((r.session_start, r.calls) for r in call_sessions(df, 1800, 60).collect())
     assert got == [(base, 10), (base + dt.timedelta(hours=10), 2)]
+
+
+def test_validation_tables_partition_the_input(spark, odd, scratch_dir):
+    quarantine = q.cdr_validation(spark, odd, scratch_dir)
+    valid = spark.read.parquet(f"{scratch_dir}/valid")
+    calls = spark.read.parquet(f"{odd}/cdr_records.parquet")
+    assert valid.columns == calls.columns
+    assert valid.count() + quarantine.count() == calls.count()
+    assert valid.join(quarantine, "cdr_id").count() == 0
+    assert valid.exceptAll(calls).count() == 0
