@@ -46,7 +46,7 @@ def ranked_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ranked_reports(read_calls(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns; tests
+# Expected-result SQL (DuckDB dialect) stating what each report returns; tests
 # compare the Spark plans above with these over the same tables.
 REVENUE_BY_SERVICE_SQL = """
 SELECT service_type,

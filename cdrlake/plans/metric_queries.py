@@ -115,7 +115,7 @@ def controller_report(spark: SparkSession, folder: str) -> DataFrame:
     return build(_samples(spark, folder), OPERATOR_GRID, OPERATOR_LOOKBACK, RATE_WINDOW)
 
 
-# Reference SQL (DuckDB dialect), brute force over every grid time.
+# Expected-result SQL (DuckDB dialect), brute force over every grid time.
 def _grid_sql(grid: m.Grid) -> str:
     return (f"SELECT UNNEST(generate_series(TIMESTAMP '{grid.start}', TIMESTAMP '{grid.end}', "
             f"INTERVAL {grid.step_us} MICROSECOND)) AS t")

@@ -129,7 +129,7 @@ def heavy_hitter_destinations(spark: SparkSession, folder: str) -> DataFrame:
     return approx.heavy_hitter_destinations(read_calls(spark, folder), 0.01)
 
 
-# Reference SQL (DuckDB dialect) for the queries with an exact answer.
+# Expected-result SQL (DuckDB dialect) for the queries with an exact answer.
 _VOICE = "lower(trim(call_type)) = 'voice'"
 
 DAILY_REVENUE_BY_SERVICE_SQL = """

@@ -1,4 +1,4 @@
-"""Reports compared with reference SQL, and the golden 29-row case."""
+"""Reports compared with expected-result SQL, and the golden 29-row case."""
 
 from __future__ import annotations
 

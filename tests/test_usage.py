@@ -1,4 +1,4 @@
-"""Usage, quality and roster queries compared with reference SQL."""
+"""Usage, quality and roster queries compared with expected-result SQL."""
 
 from __future__ import annotations
 
