@@ -79,12 +79,13 @@ def call_graph_components(cdr: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def influence_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                   max_rounds: int = 500) -> DataFrame:
+                   max_rounds: int = 500, check_every: int = 5) -> DataFrame:
     """Damped random-walk rank over weighted directed links (PageRank).
 
     r(v) = (1 - d) / n + d * (sum_u r(u) * w(u, v) / W(u) + D / n), where D is
     the rank held by nodes without outgoing links.  Iterates until the L1
-    change of one round is below ``tol``.  Ranks sum to 1.  Each round's
+    change of one round (measured every ``check_every`` rounds) is below
+    ``tol``.  Ranks sum to 1.  Each round's
     ranks are checkpointed: the next round reads them three times, and the
     checkpoint also truncates the plan, which would otherwise grow with
     every round.
@@ -112,10 +113,11 @@ def influence_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                         + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dmass") / n))
                        .alias("rank")))
         new = _checkpoint(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("node", "dangling", "rank")
-        if delta is None or delta < tol:
-            break
+        if i % check_every == 0 or i == max_rounds:
+            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            if delta is None or delta < tol:
+                break
     return ranks.select(F.col("node").alias("customer_id"), "rank")
 
 
