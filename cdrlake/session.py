@@ -42,8 +42,18 @@ def build_session(master: str | None = None, app_name: str = "cdrlake",
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None on a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,9 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder is created and registered; on a cluster a missing
     setting is an error, since a machine-local folder would not be shared.
     """
+    sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc is not None:
+        root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -63,8 +74,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "checkpoints and intermediate tables")
         root = tempfile.mkdtemp(prefix="cdrlake-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
