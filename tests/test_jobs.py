@@ -133,3 +133,17 @@ def test_extract_full_job_counts(spark, odd):
     landed = spark.read.parquet(row.cdr_path)
     assert landed.schema == CALL_SCHEMA or [f.name for f in landed.schema] == \
         [f.name for f in CALL_SCHEMA]
+
+
+def test_snapshot_scan_reads_every_part_of_newest_run_in_either_layout(spark, sf001, scratch_dir):
+    from cdrlake.operators.conform import to_text_layout_calls
+    from cdrlake.sources.tables import read_calls
+    calls = read_calls(spark, sf001)
+    calls.limit(10).write.parquet(f"{scratch_dir}/cdr-data/2025/03/02/run_a")
+    # Written later, so newer, although its folder date is older.
+    to_text_layout_calls(calls).repartition(3).write.parquet(
+        f"{scratch_dir}/cdr-data/2025/03/01/run_b")
+    got = report.snapshot_scan(spark, scratch_dir)
+    assert got.schema == CALL_SCHEMA
+    assert got.count() == calls.count()
+    assert got.select("cdr_id").distinct().count() == calls.count()
