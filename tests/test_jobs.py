@@ -147,3 +147,24 @@ def test_snapshot_scan_reads_every_part_of_newest_run_in_either_layout(spark, sf
     assert got.schema == CALL_SCHEMA
     assert got.count() == calls.count()
     assert got.select("cdr_id").distinct().count() == calls.count()
+
+
+def test_report_set_matches_single_reports(spark, odd):
+    """The shared-base report set equals each report computed on its own."""
+    from cdrlake.operators import reports as r
+    from cdrlake.sources.tables import read_calls
+    cdr = read_calls(spark, odd)
+    built, summary, persisted = report.build_reports(cdr)
+    pairs = [("revenue_by_service", r.revenue_by_service(cdr)),
+             ("revenue_by_call_type", r.revenue_by_call_type(cdr)),
+             ("customer_usage", r.customer_usage(cdr)),
+             ("service_metrics", r.service_metrics(cdr)),
+             ("churn_risk", r.churn_risk(cdr))]
+    for name, alone in pairs:
+        assert built[name].columns == alone.columns, name
+        assert built[name].exceptAll(alone).count() == 0, name
+        assert alone.exceptAll(built[name]).count() == 0, name
+    expected = r.run_summary(cdr, "t", "o").drop("generated_at", "source_object")
+    assert summary.collect() == expected.collect()
+    for df in persisted:
+        df.unpersist()
