@@ -10,8 +10,11 @@ a model fitted without it.  The label never enters the feature vector.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cdrlake.functions.text import norm_or_unknown
 from cdrlake.functions.timecols import epoch_seconds
+from cdrlake.session import checkpoint_root
 
 PLANS = ("prepaid", "postpaid", "business")
 STATUSES = ("active", "suspended", "closed")
@@ -98,20 +102,35 @@ def labelled(features: DataFrame, outcomes: DataFrame) -> DataFrame:
     return features.join(labels, "customer_id")
 
 
-def train_churn_model(features: DataFrame, outcomes: DataFrame, folds: int = 5) -> TrainedChurnModel:
+def train_churn_model(features: DataFrame, outcomes: DataFrame, folds: int = 5,
+                      parallelism: int = 5) -> TrainedChurnModel:
+    """Out-of-fold predictions, their AUC, and a model fitted on every label.
+
+    The fold models are independent, so up to ``parallelism`` of them are
+    fitted at once (concurrent Spark jobs from driver threads).
+    """
     data = labelled(features, outcomes).withColumn(
         "fold", F.pmod(F.xxhash64("customer_id"), F.lit(folds)).cast("int"))
-    parts = []
-    for f in range(folds):
-        model = _pipeline().fit(data.where(F.col("fold") != f))
-        parts.append(_probability(model.transform(data.where(F.col("fold") == f)))
-                     .select("customer_id", "fold", "churn_probability", "label"))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(oof)
-    full = _pipeline().fit(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        def fit_fold(f: int) -> DataFrame:
+            model = _pipeline().fit(data.where(F.col("fold") != f))
+            return (_probability(model.transform(data.where(F.col("fold") == f)))
+                    .select("customer_id", "fold", "churn_probability", "label"))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds + 1))) as pool:
+            full_future = pool.submit(_pipeline().fit, data)
+            parts = list(pool.map(fit_fold, range(folds)))
+            full = full_future.result()
+        oof = parts[0]
+        for p in parts[1:]:
+            oof = oof.unionByName(p)
+        checkpoint_root(data.sparkSession)
+        oof = oof.checkpoint(eager=True)
+        auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label",
+                                            metricName="areaUnderROC").evaluate(oof)
+    finally:
+        data.unpersist()
     return TrainedChurnModel(oof.select("customer_id", "fold", "churn_probability"), auc, full)
 
 
