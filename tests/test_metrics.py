@@ -97,3 +97,34 @@ def test_workload_and_controller_reports(spark, odd):
     # The _all sums equal driver + executor + role-less pods at every time.
     allv = w.where(F.col("measure") == "cpu_requested_all").count()
     assert allv > 0
+
+
+def test_controller_report_agrees_with_standalone_operators(spark, odd):
+    """Measures of the dashboard report equal the operators they are built from."""
+    rep = q.controller_report(spark, odd)
+
+    def measure(name, series=None):
+        rows = rep.where(F.col("measure") == name)
+        if series is not None:
+            rows = rows.where(F.col("series") == series)
+        return {r.ts: r.value for r in rows.collect()}
+
+    diff = {}
+    for r in q.metric_difference(spark, odd).collect():
+        diff[r.ts] = diff.get(r.ts, 0.0) + r.value
+    assert measure("apps_not_succeeded") == pytest.approx(diff)
+    ratio = {r.ts: r.value for r in q.metric_rate_ratio(spark, odd).collect()}
+    got = measure("mean_successful_run_seconds")
+    assert set(got) == set(ratio)
+    assert all((got[t] is None and ratio[t] is None) or got[t] == pytest.approx(ratio[t])
+               for t in ratio)
+    quant = q.metric_histogram_quantile(spark, odd).where(F.col("quantile") == 0.9)
+    for controller in ("sparkapplication", "scheduledsparkapplication"):
+        want = {r.ts: r.value for r in quant.where(F.col("controller") == controller).collect()}
+        have = measure("queue_wait_seconds_p90", controller)
+        assert set(have) == set(want)
+        assert all((have[t] is None and want[t] is None) or have[t] == pytest.approx(want[t])
+                   for t in want)
+    depth = measure("queue_depth_level", "sparkapplication")
+    raw = measure("queue_depth", "sparkapplication")
+    assert depth and all(depth[t] == (1.0 if raw[t] >= 80 else 0.0) for t in depth)
