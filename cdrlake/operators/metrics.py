@@ -148,7 +148,7 @@ def difference(left: DataFrame, right: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- rates
 
-def previous_sample(samples: DataFrame, bucket: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+def previous_sample(samples: DataFrame, bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Add ``prev_us`` and ``prev_value``: the series' previous sample.
 
     Ordering happens inside (series, time bucket) partitions, so even a very
