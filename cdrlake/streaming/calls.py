@@ -40,7 +40,8 @@ class StreamSource:
         return reader.parquet(self.folder)
 
 
-def _run(writer, available_now: bool = True):
+def run_query(writer, available_now: bool = True):
+    """Start a streaming write; with ``available_now``, process what is there and stop."""
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
@@ -59,11 +60,12 @@ def land_calls_stream(spark: SparkSession, source: StreamSource, landed: str,
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", landed)
               .partitionBy("call_date"))
-    _run(writer)
+    run_query(writer)
     return spark.read.parquet(landed)
 
 
-def _overwrite_each_batch(out: str):
+def overwrite_each_batch(out: str):
+    """A batch writer that replaces ``out`` with each batch (idempotent on retries)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
     return write
@@ -93,7 +95,7 @@ def service_revenue_stream(spark: SparkSession, source: StreamSource, out: str,
 
     writer = (pairs.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
-    _run(writer)
+    run_query(writer)
     return spark.read.parquet(out)
 
 
@@ -111,8 +113,8 @@ def hourly_usage_stream(spark: SparkSession, source: StreamSource, out: str,
                            F.col("w.end").alias("window_end"), "calls", "revenue")
     writer = (shaped.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_each_batch(out)))
-    _run(writer)
+              .foreachBatch(overwrite_each_batch(out)))
+    run_query(writer)
     return spark.read.parquet(out)
 
 
@@ -135,5 +137,5 @@ def hourly_usage_final_stream(spark: SparkSession, source: StreamSource, out: st
                            "calls", "revenue")
     writer = (shaped.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
-    _run(writer)
+    run_query(writer)
     return spark.read.parquet(out)

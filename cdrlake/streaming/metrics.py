@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrlake.streaming.calls import StreamSource, _overwrite_each_batch, _run
+from cdrlake.streaming.calls import StreamSource, overwrite_each_batch, run_query
 
 
 def last_value_stream(spark: SparkSession, source: StreamSource, out: str,
@@ -21,6 +21,6 @@ def last_value_stream(spark: SparkSession, source: StreamSource, out: str,
                            F.col("n.value").alias("value"))
     writer = (shaped.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_each_batch(out)))
-    _run(writer)
+              .foreachBatch(overwrite_each_batch(out)))
+    run_query(writer)
     return spark.read.parquet(out)
