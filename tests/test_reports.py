@@ -75,3 +75,36 @@ def test_positions_tie_break(spark):
     got = with_positions(df, [F.col("m").desc_nulls_last(), F.col("k").asc_nulls_last()])
     assert [(r.k, r.position) for r in got.orderBy("position").collect()] == \
         [("d", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)]
+
+
+def test_golden_case_all_values(spark):
+    cdr = golden_calls(spark)
+    svc = {r.service_type: r for r in reports.service_metrics(cdr).collect()}
+    want_svc = {  # revenue, mean cost, calls, customers, minutes, mean minutes
+        "roaming": (7.50, 1.50, 6, 2, 7.5, 1.5),
+        "international": (5.00, 0.50, 10, 1, 5.0, 0.5),
+        None: (2.00, 2.00, 1, 0, 2.0, 2.0),
+        "local": (1.80, 0.15, 12, 2, 4.0, 1 / 3),
+    }
+    assert set(svc) == set(want_svc)
+    for key, (rev, mean, calls, custs, mins, mean_mins) in want_svc.items():
+        r = svc[key]
+        assert (r.total_calls, r.unique_customers) == (calls, custs)
+        assert r.total_revenue == pytest.approx(rev) and r.avg_cost_per_call == pytest.approx(mean)
+        assert r.total_minutes == pytest.approx(mins)
+        assert r.avg_call_duration == pytest.approx(mean_mins)
+    by_type = {r.call_type: r for r in reports.revenue_by_call_type(cdr).collect()}
+    for key, (rev, mean, calls) in {"voice": (10.50, 1.05, 11), "data": (5.00, 0.50, 10),
+                                    "sms": (0.80, 0.10, 8)}.items():
+        r = by_type[key]
+        assert (r.total_revenue, r.avg_revenue_per_call, r.total_calls) == \
+            (pytest.approx(rev), pytest.approx(mean), calls)
+    usage = {r.customer_id: r for r in reports.customer_usage(cdr).collect()}
+    want_usage = {"B": (5, 7.5, 7.50, 1, 1), "D": (10, 5.0, 5.00, 1, 1),
+                  None: (1, 2.0, 2.00, 0, 1), "A": (4, 4.0, 1.00, 1, 1), "C": (9, 0.0, 0.80, 2, 2)}
+    for key, (calls, mins, spent, services, types) in want_usage.items():
+        r = usage[key]
+        assert (r.total_calls, r.service_types_used, r.call_types_used) == (calls, services, types)
+        assert r.total_minutes == pytest.approx(mins) and r.total_spent == pytest.approx(spent)
+    ranked = reports.report_order(reports.customer_usage(cdr), "total_spent", "customer_id")
+    assert [r.customer_id for r in ranked.collect()] == ["B", "D", None, "A", "C"]
