@@ -9,25 +9,9 @@ from cdrlake.operators import segments
 from cdrlake.plans import model_queries as mq
 from tests.compare import duck_rows
 
-_NORM = """CASE WHEN regexp_full_match(p, '\\+[0-9]{{8,15}}') THEN p
-            WHEN regexp_full_match(p, '[0-9]{{10}}') THEN '+1' || p
-            WHEN regexp_full_match(p, '1[0-9]{{10}}') THEN '+' || p END"""
-
-LINKS_SQL = f"""
-WITH c AS (SELECT customer_id AS src, regexp_replace(destination_number, '[ \\-.()]', '', 'g') AS p
-           FROM cdr_records WHERE customer_id IS NOT NULL),
-     cn AS (SELECT src, {_NORM.format()} AS phone FROM c),
-     k AS (SELECT customer_id AS dst, regexp_replace(phone_number, '[ \\-.()]', '', 'g') AS p
-           FROM customers WHERE customer_id IS NOT NULL),
-     kn AS (SELECT dst, {_NORM.format()} AS phone FROM k)
-SELECT src, dst, COUNT(*) AS calls FROM cn JOIN kn USING (phone)
-WHERE phone IS NOT NULL AND src <> dst GROUP BY src, dst
-"""
-
-
 @pytest.fixture(scope="module")
 def links(odd):
-    return duck_rows(LINKS_SQL, odd)[1]
+    return duck_rows(mq.CALL_LINKS_SQL, odd)[1]
 
 
 def test_components_match_union_find(spark, odd, links):
@@ -133,3 +117,11 @@ def test_churn_model_score(spark, sf01, scratch_dir):
         assert np.mean(silent) > np.mean(busy)
     labels = dict(duck_rows("SELECT customer_id, churned FROM churn_outcomes", sf01)[1])
     assert _auc([(rows[c], y) for c, y in labels.items()]) >= 0.70
+
+
+def test_graph_queries_match_sql(spark, odd):
+    from tests.compare import assert_same_rows
+    assert assert_same_rows(mq.call_graph_components(spark, odd),
+                            mq.CALL_GRAPH_COMPONENTS_SQL, odd) > 0
+    assert assert_same_rows(mq.caller_influence_rank(spark, odd),
+                            mq.CALLER_INFLUENCE_RANK_SQL, odd, rel=1e-6) > 0
