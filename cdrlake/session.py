@@ -91,3 +91,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in folder and not folder.startswith("file:"):
         os.makedirs(folder, exist_ok=True)
     return folder
+
+
+def object_store_conf(endpoint: str, access_key: str | None = None,
+                      secret_key: str | None = None, path_style: bool = True,
+                      ssl: bool = True, bucket: str | None = None) -> dict[str, str]:
+    """Session settings for an S3-compatible store reached through ``s3a://``.
+
+    Pass the result as ``build_session(extra=...)`` (or to spark-submit as
+    ``--conf``).  With ``bucket``, the settings apply to that bucket only.
+    Keys are taken from the arguments; leave them out to use the cluster's
+    own credential providers.
+    """
+    prefix = f"spark.hadoop.fs.s3a.bucket.{bucket}." if bucket else "spark.hadoop.fs.s3a."
+    conf = {
+        prefix + "endpoint": endpoint,
+        prefix + "path.style.access": str(path_style).lower(),
+        prefix + "connection.ssl.enabled": str(ssl).lower(),
+    }
+    if access_key is not None and secret_key is not None:
+        conf[prefix + "access.key"] = access_key
+        conf[prefix + "secret.key"] = secret_key
+        conf[prefix + "aws.credentials.provider"] = \
+            "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider"
+    return conf
