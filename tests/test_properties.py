@@ -150,3 +150,61 @@ def test_histogram_quantiles_rise_with_q(spark, steps):
         assert all(v is None for v in values)
     else:
         assert values == sorted(values)
+
+
+text = st.one_of(st.none(), st.text(alphabet=" 0123456789-:.+abn/", max_size=22),
+                 st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2030, 1, 1))
+                 .map(lambda d: d.strftime("%Y-%m-%d %H:%M:%S")))
+
+
+def _py_int(s):
+    if s is None:
+        return None
+    t = s.strip(" ")
+    body = t[1:] if t[:1] in "+-" else t
+    if not body.isdigit() or not body.isascii():
+        return None
+    v = int(t)
+    return v if -2**31 <= v < 2**31 else None
+
+
+def _py_ts(s):
+    import re
+    if s is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?", s.strip(" ")):
+        return None
+    t = s.strip(" ")
+    try:
+        base = dt.datetime.strptime(t[:19], "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    frac = t[20:] if len(t) > 19 else ""
+    return base + dt.timedelta(microseconds=int((frac + "000000")[:6])) if frac else base
+
+
+@SETTINGS
+@given(st.lists(st.tuples(text, text), min_size=1, max_size=30))
+def test_conform_never_fails_and_parses_like_python(spark, values):
+    from cdrlake.operators.conform import conform_calls
+    rows = [(str(i), d, s) for i, (d, s) in enumerate(values)]
+    raw = spark.createDataFrame(rows, "cdr_id string, duration_seconds string, call_start_time string")
+    got = {r.cdr_id: r for r in conform_calls(raw).collect()}
+    for i, (d, s) in enumerate(values):
+        assert got[i].duration_seconds == _py_int(d)
+        assert got[i].call_start_time == _py_ts(s)
+
+
+def test_metric_dedup_is_idempotent(spark, odd):
+    samples = spark.read.parquet(f"{odd}/metric_samples.parquet")
+    once = m.dedup_samples(samples)
+    twice = m.dedup_samples(once)
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice).count() == 0
+
+
+def test_service_shares_sum_to_one(spark, odd):
+    from cdrlake.operators.usage import customer_service_mix
+    mix = customer_service_mix(spark.read.parquet(f"{odd}/cdr_records.parquet"))
+    sums = (mix.groupBy("customer_id")
+            .agg(F.sum("revenue_share").alias("s"), F.count_if(F.col("revenue_share").isNull()).alias("u"))
+            .where(F.col("u") == 0).collect())
+    assert sums and all(r.s == pytest.approx(1.0) for r in sums)
