@@ -67,6 +67,24 @@ def cdr_validation(cdr: DataFrame) -> DataFrame:
     return split_valid(cdr)[1].select("cdr_id", "reasons")
 
 
+def validation_summary(cdr: DataFrame) -> DataFrame:
+    """Calls failing each rule, and each rule's share of all calls.
+
+    One conditional count per rule in a single aggregate (one pass, one
+    partial row per task), then unpivoted to one row per rule.
+    """
+    rules = _reasons()
+    counts = cdr.agg(F.count(F.lit(1)).alias("total"),
+                     *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
+                       for name, cond in rules])
+    rows = F.array(*[F.struct(F.lit(i).cast("int").alias("rule_order"), F.lit(name).alias("rule"),
+                              F.col(name).alias("failing_calls"))
+                     for i, (name, _) in enumerate(rules, start=1)])
+    return counts.select(F.explode(rows).alias("r"), "total").select(
+        "r.rule_order", "r.rule", "r.failing_calls",
+        F.when(F.col("total") > 0, F.col("r.failing_calls") / F.col("total")).alias("share"))
+
+
 COPY_FIELDS = ("customer_id", "call_start_time", "call_end_time", "duration_seconds",
                "call_type", "service_type", "cost", "destination_number")
 

@@ -72,6 +72,10 @@ def cdr_validation(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(quarantine).select("cdr_id", "reasons")
 
 
+def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validation_summary(read_calls(spark, folder))
+
+
 def duplicate_calls(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_calls(read_calls(spark, folder))
 
@@ -398,3 +402,19 @@ SELECT COALESCE(lower(trim(k.plan_type)), 'unknown') AS plan, c.service_type,
 FROM cdr_records c LEFT JOIN customers k ON c.customer_id = k.customer_id
 GROUP BY 1, 2
 """
+
+VALIDATION_SUMMARY_SQL = """
+WITH r AS (SELECT * FROM (VALUES
+    (1, 'customer_missing'), (2, 'start_missing'), (3, 'duration_missing'),
+    (4, 'duration_negative'), (5, 'end_before_start'), (6, 'cost_missing'),
+    (7, 'unknown_call_type'), (8, 'unknown_service_type')) t(rule_order, rule)),
+     q AS (""" + CDR_VALIDATION_SQL + """),
+     n AS (SELECT COUNT(*) AS total FROM cdr_records)
+SELECT r.rule_order::INT AS rule_order, r.rule,
+       (SELECT COUNT(*) FROM q WHERE list_contains(string_split(q.reasons, ','), r.rule))::BIGINT
+           AS failing_calls,
+       CASE WHEN n.total > 0 THEN
+           (SELECT COUNT(*) FROM q WHERE list_contains(string_split(q.reasons, ','), r.rule))
+           / n.total END AS share
+FROM r, n
+"""

@@ -34,6 +34,7 @@ CASES = [
     (q.registration_cohort_usage, q.REGISTRATION_COHORT_USAGE_SQL),
     (q.heavy_hitter_destinations, q.HEAVY_HITTER_DESTINATIONS_SQL),
     (q.customer_profile, q.CUSTOMER_PROFILE_SQL),
+    (q.validation_summary, q.VALIDATION_SUMMARY_SQL),
     (q.plan_service_revenue, q.PLAN_SERVICE_REVENUE_SQL),
 ]
 
