@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cdrlake.functions.text import norm_category
 from cdrlake.functions.timecols import whole_seconds_between
+from cdrlake.session import checkpoint_root
 
 CALL_TYPES = ("voice", "sms", "data")
 SERVICE_TYPES = ("local", "national", "international", "roaming", "premium", "toll_free")
@@ -53,7 +54,6 @@ def write_validated(cdr: DataFrame, out: str) -> tuple[str, str]:
     The reasons are computed once and the tagged rows checkpointed, so both
     tables come from one pass over the input.
     """
-    from cdrlake.session import checkpoint_root
     from cdrlake.sources.sinks import write_parquet
     checkpoint_root(cdr.sparkSession)
     tagged = with_reasons(cdr).checkpoint(eager=True)
@@ -92,21 +92,42 @@ COPY_FIELDS = ("customer_id", "call_start_time", "call_end_time", "duration_seco
 def duplicate_calls(cdr: DataFrame) -> DataFrame:
     """Records stored again under a new id, each pointed to its original.
 
-    Copies agree on every call field, NULL equal to NULL.  Groups are found by
-    aggregation (partial per task, so a huge group is no hot spot); only
-    groups with copies are joined back.
+    Copies agree on every call field, NULL equal to NULL; the original is the
+    earliest ``created_at`` (NULL last), ties to the smallest id.  Only hash
+    aggregates are used (partial per task, so even a huge group of copies is
+    no hot spot): first the copy count and earliest time per group, then,
+    over the rows of groups that have copies only, the smallest id at that
+    time.  Those rows are checkpointed once, so the calls are read once for
+    the group aggregate and once for the join.
     """
     key = list(COPY_FIELDS)
-    first = F.min(F.struct(F.col("created_at").isNull().alias("n"), "created_at", "cdr_id"))
-    groups = (cdr.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), first.alias("o"))
-              .where(F.col("copies") > 1)
-              .select(*key, F.col("o.cdr_id").alias("original_cdr_id"),
-                      F.col("o.created_at").alias("original_created_at")))
-    cond = [cdr[c].eqNullSafe(groups[c]) for c in key]
-    joined = cdr.join(groups, cond)
-    return (joined.where(cdr["cdr_id"] != F.col("original_cdr_id"))
-            .select(cdr["cdr_id"], "original_cdr_id",
-                    whole_seconds_between(cdr["created_at"], F.col("original_created_at"))
+
+    def keyed(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(*[F.col(c).alias(f"{tag}{c}") for c in key],
+                         *[c for c in df.columns if c not in key])
+
+    def on(tag_left: str, tag_right: str):
+        return [F.col(f"{tag_left}{c}").eqNullSafe(F.col(f"{tag_right}{c}")) for c in key]
+
+    groups = (cdr.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"),
+                                    F.min("created_at").alias("first_created"))
+              .where(F.col("copies") > 1).drop("copies"))
+    rows = keyed(cdr.select(*key, "cdr_id", "created_at"), "r_")
+    members = rows.join(keyed(groups, "g_"), on("r_", "g_")).select(
+        *[f"r_{c}" for c in key], "cdr_id", "created_at", "first_created")
+    # Only rows of groups with copies: small, and read twice below.
+    checkpoint_root(cdr.sparkSession)
+    members = members.checkpoint(eager=True)
+    originals = (members.where(F.col("created_at").eqNullSafe(F.col("first_created")))
+                 .groupBy(*[f"r_{c}" for c in key])
+                 .agg(F.min("cdr_id").alias("original_cdr_id"),
+                      F.first("created_at").alias("original_created_at"))
+                 .select(*[F.col(f"r_{c}").alias(f"o_{c}") for c in key],
+                         "original_cdr_id", "original_created_at"))
+    joined = members.join(originals, on("r_", "o_"))
+    return (joined.where(F.col("cdr_id") != F.col("original_cdr_id"))
+            .select("cdr_id", "original_cdr_id",
+                    whole_seconds_between("created_at", "original_created_at")
                     .alias("delay_seconds")))
 
 
