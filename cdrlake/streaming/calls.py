@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cdrlake.functions.money import exact_sum, money_sum_or_zero
 from cdrlake.functions.timecols import epoch_micros, from_epoch_micros
@@ -73,30 +74,57 @@ def overwrite_each_batch(out: str):
 
 def service_revenue_stream(spark: SparkSession, source: StreamSource, out: str,
                            checkpoint: str) -> DataFrame:
-    """Keep revenue by service current as calls arrive.
+    """Keep revenue by service current as calls arrive; exact and restartable.
 
-    State is one row per (service, customer) pair in the checkpointed state
-    store: exact distinct customers need the pairs, and their sums and
-    counts are all the report needs.  After each batch the report is
-    rewritten from the complete state.
+    Two streaming queries, each with work proportional to its batch:
+
+    * totals: a streaming aggregation by service (state is one row per
+      service) whose complete result replaces ``<out>/totals`` each batch;
+    * customers: streaming de-duplication of (service, customer) pairs,
+      whose state holds the pairs seen so far, so each batch emits only new
+      pairs; their per-service counts go to ``<out>/new_customers/batch=<id>``.
+      A retried batch rewrites its own folder, so nothing is counted twice.
+
+    The report joins the totals with the summed counts of new customers.
     """
-    pairs = source.read(spark).groupBy("service_type", "customer_id").agg(
+    calls = source.read(spark)
+    totals = calls.groupBy("service_type").agg(
         exact_sum("cost").alias("rev"), F.count("cost").alias("priced"),
         F.count(F.lit(1)).alias("calls"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        report = batch.groupBy("service_type").agg(
-            F.sum("rev").cast("double").alias("total_revenue"),
-            F.try_divide(F.sum("rev").cast("double"), F.sum("priced").cast("double"))
-            .alias("avg_revenue_per_call"),
-            F.sum("calls").cast("long").alias("total_calls"),
-            F.count("customer_id").alias("unique_customers"))
-        report.write.mode("overwrite").parquet(out)
-
-    writer = (pairs.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    run_query(writer)
-    return spark.read.parquet(out)
+    (run_query(totals.writeStream.outputMode("complete")
+               .option("checkpointLocation", f"{checkpoint}/totals")
+               .foreachBatch(overwrite_each_batch(f"{out}/totals"))))
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("service_type").agg(F.count("customer_id").alias("customers"))
+         .write.mode("overwrite").parquet(f"{out}/new_customers/batch={batch_id}"))
+
+    pairs = calls.select("service_type", "customer_id").dropDuplicates(
+        ["service_type", "customer_id"])
+    (run_query(pairs.writeStream.outputMode("append")
+               .option("checkpointLocation", f"{checkpoint}/customers")
+               .foreachBatch(count_new)))
+    return service_revenue_report(spark, out)
+
+
+def service_revenue_report(spark: SparkSession, out: str) -> DataFrame:
+    """The current revenue-by-service report from the two streams' outputs."""
+    totals = spark.read.parquet(f"{out}/totals")
+    try:
+        added = spark.read.parquet(f"{out}/new_customers")
+        customers = added.groupBy("service_type").agg(
+            F.sum("customers").alias("unique_customers"))
+    except AnalysisException:
+        customers = spark.createDataFrame([], "service_type string, unique_customers bigint")
+    joined = totals.join(customers, totals["service_type"].eqNullSafe(customers["service_type"]),
+                         "left")
+    return joined.select(
+        totals["service_type"],
+        F.col("rev").cast("double").alias("total_revenue"),
+        F.try_divide(F.col("rev").cast("double"), F.col("priced").cast("double"))
+        .alias("avg_revenue_per_call"),
+        F.col("calls").cast("long").alias("total_calls"),
+        F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"))
 
 
 def hourly_usage_stream(spark: SparkSession, source: StreamSource, out: str,

@@ -43,15 +43,17 @@ def test_stream_landing_query_matches_table(spark, odd):
 
 
 def test_service_revenue_stream_restart_keeps_totals(spark, sf001, scratch_dir):
+    """Stop after part of the data, add the rest, restart: totals are exact."""
     src = os.path.join(scratch_dir, "src")
-    _stage(spark, sf001, src, 3)
+    calls = read_calls(spark, sf001).withColumn("__p", F.pmod(F.col("cdr_id"), F.lit(3)))
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    for limit in (1, None):
-        source = sc.StreamSource(src, "*.parquet", max_files_per_trigger=limit or 3, recursive=True)
+    source = sc.StreamSource(src, "*.parquet", max_files_per_trigger=1, recursive=True)
+    for i in range(3):
+        calls.where(F.col("__p") == i).drop("__p").coalesce(1).write.parquet(f"{src}/p{i}")
         got = sc.service_revenue_stream(spark, source, out, ckpt)
-    assert_same_rows(got.select("service_type", "total_revenue", "avg_revenue_per_call",
-                                "total_calls", "unique_customers"),
-                     call_reports.REVENUE_BY_SERVICE_SQL, sf001)
+    # A further restart with nothing new changes nothing.
+    got = sc.service_revenue_stream(spark, source, out, ckpt)
+    assert_same_rows(got, call_reports.REVENUE_BY_SERVICE_SQL, sf001)
 
 
 def test_hourly_usage_counts_late_rows(spark, odd):
