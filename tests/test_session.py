@@ -14,3 +14,10 @@ def test_object_store_conf_global_and_per_bucket():
     assert set(scoped) == {"spark.hadoop.fs.s3a.bucket.lake.endpoint",
                            "spark.hadoop.fs.s3a.bucket.lake.path.style.access",
                            "spark.hadoop.fs.s3a.bucket.lake.connection.ssl.enabled"}
+
+
+def test_bucket_predicates_cover_every_row_once():
+    from cdrlake.sources.jdbc import bucket_predicates
+    preds = bucket_predicates("customer_id", 4)
+    assert len(preds) == 4 and "IS NULL" in preds[0]
+    assert preds[3] == "MOD(CRC32(customer_id), 4) = 3"
