@@ -31,7 +31,7 @@ def _sources(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
         return read_calls(spark, args.tables), read_customers(spark, args.tables)
     if not args.jdbc_url:
         raise SystemExit("give --tables or --jdbc-url")
-    from cdrlake.sources.jdbc import JdbcSource, jdbc_table_scan
+    from cdrlake.sources.jdbc import JdbcSource, bucket_predicates, jdbc_table_scan
     password = None
     if args.jdbc_password_file:
         with open(args.jdbc_password_file, encoding="utf-8") as fh:
@@ -42,7 +42,9 @@ def _sources(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
         part = dict(partition_column=args.partition_column, lower=args.lower_bound,
                     upper=args.upper_bound, num_partitions=args.partitions)
     calls = jdbc_table_scan(spark, source, args.calls_table, **part)
-    customers = jdbc_table_scan(spark, source, args.customers_table)
+    preds = (bucket_predicates("customer_id", args.customer_buckets)
+             if args.customer_buckets else None)
+    customers = jdbc_table_scan(spark, source, args.customers_table, predicates=preds)
     return calls, customers
 
 
@@ -66,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--lower-bound")
         p.add_argument("--upper-bound")
         p.add_argument("--partitions", type=int)
+        p.add_argument("--customer-buckets", type=int,
+                       help="read the roster as this many hash buckets of customer_id")
         p.add_argument("--root", required=True)
         p.add_argument("--hours", type=int, default=1)
         p.add_argument("--run-id")
