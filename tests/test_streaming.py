@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cdrlake.plans import call_reports, stream_queries
 from cdrlake.sources.tables import read_calls
 from cdrlake.streaming import calls as sc
+from cdrlake.streaming import metrics as sm
 from tests.compare import assert_same_rows
 
 
@@ -87,3 +88,19 @@ def test_watermark_drops_late_rows(spark, scratch_dir):
 def test_metric_last_value_stream(spark, odd):
     assert_same_rows(stream_queries.metric_stream_last_value(spark, odd),
                      stream_queries.METRIC_STREAM_LAST_VALUE_SQL, odd)
+
+
+def test_metric_last_value_stream_restart_and_out_of_order(spark, odd, scratch_dir):
+    """Newer samples arrive first; a restart consumes the older ones, which must not win."""
+    from cdrlake.plans.stream_queries import METRIC_STREAM_LAST_VALUE_SQL
+    samples = spark.read.parquet(f"{odd}/metric_samples.parquet")
+    cut = samples.agg(F.percentile_approx(F.unix_micros(F.col("ts").cast("timestamp")), 0.5)).first()[0]
+    newer = samples.where(F.unix_micros(F.col("ts").cast("timestamp")) >= cut)
+    older = samples.where(F.unix_micros(F.col("ts").cast("timestamp")) < cut)
+    src, out, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "out", "ckpt"))
+    source = sc.StreamSource(src, "*.parquet", recursive=True)
+    newer.coalesce(1).write.parquet(f"{src}/a")
+    sm.last_value_stream(spark, source, out, ckpt)
+    older.coalesce(1).write.parquet(f"{src}/b")
+    got = sm.last_value_stream(spark, source, out, ckpt)
+    assert_same_rows(got, METRIC_STREAM_LAST_VALUE_SQL, odd)
