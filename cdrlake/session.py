@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Iterative operators checkpoint every round: let Spark delete checkpoint
+    # files once their DataFrames are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (per-customer pairs, per-series values) can be large:
     # keep it in RocksDB and checkpoint only the changes of each batch.
     "spark.sql.streaming.stateStore.providerClass":
