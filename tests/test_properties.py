@@ -208,3 +208,26 @@ def test_service_shares_sum_to_one(spark, odd):
             .agg(F.sum("revenue_share").alias("s"), F.count_if(F.col("revenue_share").isNull()).alias("u"))
             .where(F.col("u") == 0).collect())
     assert sums and all(r.s == pytest.approx(1.0) for r in sums)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1, max_size=40))
+def test_components_match_union_find(spark, pairs):
+    from cdrlake.operators.graph import connected_components
+    edges = [(f"n{a:02d}", f"n{b:02d}") for a, b in pairs if a != b]
+    if not edges:
+        return
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.label for r in connected_components(df).collect()}
+    assert got == {n: find(n) for n in parent}
