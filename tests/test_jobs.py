@@ -168,3 +168,19 @@ def test_report_set_matches_single_reports(spark, odd):
     assert summary.collect() == expected.collect()
     for df in persisted:
         df.unpersist()
+
+
+def test_report_ignores_unfinished_runs_and_fails_on_empty_root(spark, sf001, scratch_dir):
+    import os
+    from cdrlake.sources.tables import read_calls
+    calls = read_calls(spark, sf001)
+    calls.write.parquet(f"{scratch_dir}/cdr-data/2025/03/01/run_done")
+    # An unfinished run: its only part file sits under _temporary and is newer.
+    calls.limit(3).write.parquet(f"{scratch_dir}/cdr-data/2025/03/02/run_open/_temporary/0")
+    path, folder, key = report.find_latest_snapshot(spark, scratch_dir)
+    assert folder.endswith("cdr-data/2025/03/01/run_done")
+    assert key.startswith("cdr-data/2025/03/01/run_done/part-")
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(os.path.join(empty, "cdr-data"))
+    with pytest.raises(report.NoSnapshotError):
+        report.report_job(spark, empty)
