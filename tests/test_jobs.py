@@ -184,3 +184,15 @@ def test_report_ignores_unfinished_runs_and_fails_on_empty_root(spark, sf001, sc
     os.makedirs(os.path.join(empty, "cdr-data"))
     with pytest.raises(report.NoSnapshotError):
         report.report_job(spark, empty)
+
+
+def test_upsert_twice_equals_once(spark, odd):
+    from cdrlake.operators.conform import conform_calls
+    from cdrlake.operators.upsert import upsert_calls
+    from cdrlake.sources.tables import read_calls, read_table
+    legacy = conform_calls(read_table(spark, odd, "cdr_legacy_snapshot"))
+    updates = read_calls(spark, odd)
+    once = upsert_calls(legacy, updates)
+    twice = upsert_calls(once, updates)
+    assert once.count() == once.select("cdr_id").distinct().count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
