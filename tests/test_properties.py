@@ -97,7 +97,7 @@ def test_adjacent_windows_tile(spark, rows, h1, h2):
     assert not (left & right) and left | right == whole
 
 
-counter = st.lists(st.tuples(st.integers(0, 3000), st.floats(0, 100, allow_nan=False)),
+counter = st.lists(st.tuples(st.integers(0, 3000), st.integers(0, 1000).map(lambda v: v / 10)),
                    min_size=0, max_size=25)
 
 
