@@ -18,8 +18,24 @@ from cdrlake.functions.timecols import MICROS_PER_SECOND, epoch_micros, from_epo
 from cdrlake.session import checkpoint_root
 
 
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys holding at least ``share`` of all rows: at most ``1 / share`` of them.
+
+    Returns one column, ``key``, plus ``hot`` (always true), small enough to
+    broadcast by construction.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = df.agg(F.count(F.lit(1)).alias("__total"))
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col("__n") >= F.lit(share) * F.col("__total"))
+            .select(key, F.lit(True).alias("hot")))
+
+
 def call_sessions(cdr: DataFrame, gap_seconds: int = 1800,
-                  bucket_seconds: int = 900) -> DataFrame:
+                  bucket_seconds: int = 900, hot_bucket_seconds: int = 60,
+                  hot_share: float = 0.001) -> DataFrame:
     """Group each customer's calls into sessions split by gaps > ``gap_seconds``.
 
     A call opens a session when its start is more than the gap after the
@@ -30,13 +46,21 @@ def call_sessions(cdr: DataFrame, gap_seconds: int = 1800,
     segment table (one row per session piece, far smaller than the calls)
     is checkpointed; a window over one row per (customer, bucket) then
     decides which segments continue the previous bucket's last session.
+
+    Customers holding at least ``hot_share`` of all calls get finer buckets
+    (``hot_bucket_seconds``), so even a customer with a third of all calls is
+    spread over many tasks.  The hot list has at most 1 / ``hot_share``
+    entries and is broadcast.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    width = bucket_seconds * MICROS_PER_SECOND
     calls = (cdr.where(F.col("customer_id").isNotNull() & F.col("call_start_time").isNotNull())
              .select("customer_id", "call_start_time", "call_end_time", "cost",
-                     epoch_micros("call_start_time").alias("t"))
-             .withColumn("b", F.floor(F.col("t") / width)))
+                     epoch_micros("call_start_time").alias("t")))
+    hot = hot_keys(calls, "customer_id", hot_share)
+    width = F.when(F.col("hot"), F.lit(hot_bucket_seconds * MICROS_PER_SECOND)) \
+        .otherwise(F.lit(bucket_seconds * MICROS_PER_SECOND))
+    calls = (calls.join(F.broadcast(hot), "customer_id", "left")
+             .withColumn("b", F.floor(F.col("t") / width)).drop("hot"))
     in_bucket = Window.partitionBy("customer_id", "b").orderBy("t")
     calls = calls.withColumn("prev_t", F.lag("t").over(in_bucket))
     calls = calls.withColumn(
