@@ -26,6 +26,7 @@ from cdrlake.functions.labels import has_label, label_value, labels_text
 from cdrlake.functions.levels import level_from_steps
 from cdrlake.functions.timecols import (MICROS_PER_SECOND, epoch_micros, from_epoch_micros,
                                          ntz_literal)
+from cdrlake.operators.skew import hot_keys
 
 SERIES = ["metric", "labels"]
 
@@ -148,17 +149,23 @@ def difference(left: DataFrame, right: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- rates
 
-def previous_sample(samples: DataFrame, bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+def previous_sample(samples: DataFrame, bucket: dt.timedelta = dt.timedelta(hours=1),
+                    hot_bucket: dt.timedelta = dt.timedelta(minutes=1),
+                    hot_share: float = 0.001) -> DataFrame:
     """Add ``prev_us`` and ``prev_value``: the series' previous sample.
 
     Ordering happens inside (series, time bucket) partitions, so even a very
     long, dense series is split across tasks; the first sample of a bucket
     takes the last sample of the series' previous non-empty bucket from a
-    summary with one row per (series, bucket).
+    summary with one row per (series, bucket).  Series holding at least
+    ``hot_share`` of all samples (at most 1 / ``hot_share`` of them, a
+    broadcast list) use the finer ``hot_bucket``.
     """
-    width = _micros(bucket)
-    s = samples.withColumn("t_us", epoch_micros("ts")).withColumn(
-        "__b", _floor_div(F.col("t_us"), width))
+    hot = hot_keys(samples, ["metric", "labels"], hot_share)
+    width = F.when(F.col("hot"), F.lit(_micros(hot_bucket))).otherwise(F.lit(_micros(bucket)))
+    s = (samples.join(F.broadcast(hot), ["metric", "labels"], "left")
+         .withColumn("t_us", epoch_micros("ts")))
+    s = s.withColumn("__b", F.floor(F.col("t_us") / width).cast("long")).drop("hot")
     w = Window.partitionBy("metric", "labels", "__b").orderBy("t_us")
     s = (s.withColumn("prev_us", F.lag("t_us").over(w))
          .withColumn("prev_value", F.lag("value").over(w)))

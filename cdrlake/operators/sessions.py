@@ -15,24 +15,10 @@ from pyspark.sql import functions as F
 
 from cdrlake.functions.text import norm_category
 from cdrlake.functions.timecols import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from cdrlake.operators.skew import hot_keys
 from cdrlake.session import checkpoint_root
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys holding at least ``share`` of all rows: at most ``1 / share`` of them.
-
-    Returns one column, ``key``, plus ``hot`` (always true), small enough to
-    broadcast by construction.
-    """
-    if not 0 < share <= 1:
-        raise ValueError("share must be in (0, 1]")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("__n") >= F.lit(share) * F.col("__total"))
-            .select(key, F.lit(True).alias("hot")))
-
-
 def call_sessions(cdr: DataFrame, gap_seconds: int = 1800,
                   bucket_seconds: int = 900, hot_bucket_seconds: int = 60,
                   hot_share: float = 0.001) -> DataFrame:

@@ -1,0 +1,28 @@
+"""Finding the keys that hold a large share of the rows.
+
+Operators that order rows per key (sessions, previous samples) give such keys
+finer time buckets so that no single task receives a hot key's rows.  The
+list is bounded by construction (a key with at least ``share`` of the rows
+leaves room for at most ``1 / share`` such keys), so it is safe to broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key, share: float) -> DataFrame:
+    """Keys holding at least ``share`` of all rows: at most ``1 / share`` of them.
+
+    ``key`` is a column name or a list of names.  Returns the key columns
+    plus ``hot`` (always true), small enough to broadcast by construction.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    total = df.agg(F.count(F.lit(1)).alias("__total"))
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col("__n") >= F.lit(share) * F.col("__total"))
+            .select(*keys, F.lit(True).alias("hot")))
