@@ -16,3 +16,11 @@ def test_extract_then_report_from_the_command_line(spark, sf001, scratch_dir, ca
     result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert result["total_records"] == landed["cdr_count"]
     assert result["source_object"].startswith("cdr-data/2025/04/01/run_cli/")
+
+
+def test_notebook_entry_points_keep_a_given_session(spark, sf001, scratch_dir):
+    from cdrlake.plans.notebook import run_extract, run_report
+    landed = run_extract(spark, tables=sf001, root=scratch_dir, mode="full", run_id="nb")
+    result = run_report(spark, root=scratch_dir, run_id="nb_report")
+    assert result["total_records"] == landed["cdr_count"] > 0
+    assert spark.range(1).count() == 1  # the session given in is still usable
