@@ -21,3 +21,12 @@ def test_bucket_predicates_cover_every_row_once():
     preds = bucket_predicates("customer_id", 4)
     assert len(preds) == 4 and "IS NULL" in preds[0]
     assert preds[3] == "MOD(CRC32(customer_id), 4) = 3"
+
+
+def test_jdbc_options_read_zone_free_timestamps():
+    from cdrlake.sources.jdbc import JdbcSource
+    # Made-up connection details for the test.
+    opts = JdbcSource("jdbc:mysql://db:3306/cdr", "etl", "pw", "com.mysql.cj.jdbc.Driver",
+                      fetchsize=5000).options()
+    assert opts["preferTimestampNTZ"] == "true" and opts["fetchsize"] == "5000"
+    assert opts["user"] == "etl" and opts["driver"] == "com.mysql.cj.jdbc.Driver"
