@@ -92,3 +92,30 @@ def test_validation_tables_partition_the_input(spark, odd, scratch_dir):
     assert valid.count() + quarantine.count() == calls.count()
     assert valid.join(quarantine, "cdr_id").count() == 0
     assert valid.exceptAll(calls).count() == 0
+
+
+def test_rollup_levels_add_up(spark, odd):
+    rows = q.revenue_rollup(spark, odd).collect()
+    detail = [r for r in rows if r.level == "detail"]
+    service = {r.service_type: r for r in rows if r.level == "service"}
+    total = [r for r in rows if r.level == "total"]
+    assert len(total) == 1
+    for key, srow in service.items():
+        parts = [r for r in detail if r.service_type == key]
+        assert sum(r.calls for r in parts) == srow.calls
+        assert sum(r.revenue or 0.0 for r in parts) == pytest.approx(srow.revenue or 0.0)
+    assert sum(r.calls for r in service.values()) == total[0].calls
+
+
+def test_silent_customers_in_a_window(spark, odd):
+    import datetime as dt
+    from cdrlake.operators.quality import silent_customers
+    from cdrlake.sources.tables import read_calls, read_customers
+    lo, hi = dt.datetime(2025, 3, 10), dt.datetime(2025, 3, 11)
+    got = {r.customer_id for r in silent_customers(read_customers(spark, odd),
+                                                   read_calls(spark, odd), lo, hi).collect()}
+    _, exp = duck_rows(
+        "SELECT customer_id FROM customers k WHERE NOT EXISTS (SELECT 1 FROM cdr_records c "
+        "WHERE c.customer_id = k.customer_id AND c.call_start_time >= TIMESTAMP '2025-03-10' "
+        "AND c.call_start_time < TIMESTAMP '2025-03-11')", odd)
+    assert got == {r[0] for r in exp} and got
