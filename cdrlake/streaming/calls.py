@@ -132,18 +132,36 @@ def hourly_usage_stream(spark: SparkSession, source: StreamSource, out: str,
     """Hourly windows of call start: calls and revenue, late rows included.
 
     No watermark: a late row updates its window whenever it arrives.  State
-    holds one row per hour with calls, so it grows with the time span only.
+    holds one row per hour with calls.  In update mode each batch emits only
+    the windows it changed, with their new totals, into
+    ``<out>/updates/batch=<id>``; a window's current row is the one from the
+    newest batch that touched it.
     """
     calls = source.read(spark).where(F.col("call_start_time").isNotNull())
     hourly = calls.groupBy(F.window("call_start_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("calls"), money_sum_or_zero("cost").alias("revenue"))
     shaped = hourly.select(F.col("w.start").alias("window_start"),
                            F.col("w.end").alias("window_end"), "calls", "revenue")
-    writer = (shaped.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(overwrite_each_batch(out)))
-    run_query(writer)
-    return spark.read.parquet(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+
+    run_query(shaped.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return hourly_usage_table(spark, out)
+
+
+def hourly_usage_table(spark: SparkSession, out: str) -> DataFrame:
+    """Current hourly totals from the stream's batch folders."""
+    try:
+        updates = spark.read.parquet(f"{out}/updates")
+    except AnalysisException:
+        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
+                                         "calls bigint, revenue double")
+    newest = updates.groupBy("window_start", "window_end").agg(
+        F.max_by(F.struct("calls", "revenue"), "batch").alias("n"))
+    return newest.select("window_start", "window_end", F.col("n.calls").alias("calls"),
+                         F.col("n.revenue").alias("revenue"))
 
 
 def hourly_usage_final_stream(spark: SparkSession, source: StreamSource, out: str,

@@ -104,3 +104,14 @@ def test_metric_last_value_stream_restart_and_out_of_order(spark, odd, scratch_d
     older.coalesce(1).write.parquet(f"{src}/b")
     got = sm.last_value_stream(spark, source, out, ckpt)
     assert_same_rows(got, METRIC_STREAM_LAST_VALUE_SQL, odd)
+
+
+def test_hourly_usage_late_rows_update_earlier_windows_across_restart(spark, sf001, scratch_dir):
+    """The second arrival holds calls of every hour: earlier windows are updated."""
+    calls = read_calls(spark, sf001).withColumn("__p", F.pmod(F.col("cdr_id"), F.lit(2)))
+    src, out, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "out", "ckpt"))
+    source = sc.StreamSource(src, "*.parquet", recursive=True)
+    for i in range(2):
+        calls.where(F.col("__p") == i).drop("__p").coalesce(1).write.parquet(f"{src}/p{i}")
+        got = sc.hourly_usage_stream(spark, source, out, ckpt)
+    assert_same_rows(got, stream_queries.CDR_STREAM_HOURLY_USAGE_SQL, sf001)
