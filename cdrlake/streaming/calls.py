@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -17,13 +18,15 @@ class StreamSource:
     """A folder of Parquet files, optionally narrowed by a file-name glob.
 
     New files are picked up oldest first; ``max_files_per_trigger`` bounds
-    the size of each micro-batch.
+    the size of each micro-batch.  Declare the schema for a large landing
+    folder; otherwise it is read from the files present at start.
     """
 
     folder: str
     glob: str = "*.parquet"
     max_files_per_trigger: int | None = None
     recursive: bool = False
+    declared_schema: StructType | None = None
 
     def _options(self) -> dict[str, str]:
         opts = {"pathGlobFilter": self.glob}
@@ -31,7 +34,10 @@ class StreamSource:
             opts["recursiveFileLookup"] = "true"
         return opts
 
-    def schema(self, spark: SparkSession):
+    def schema(self, spark: SparkSession) -> StructType:
+        """The declared schema, else the one found in the folder's files."""
+        if self.declared_schema is not None:
+            return self.declared_schema
         return spark.read.options(**self._options()).parquet(self.folder).schema
 
     def read(self, spark: SparkSession) -> DataFrame:

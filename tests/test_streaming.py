@@ -115,3 +115,11 @@ def test_hourly_usage_late_rows_update_earlier_windows_across_restart(spark, sf0
         calls.where(F.col("__p") == i).drop("__p").coalesce(1).write.parquet(f"{src}/p{i}")
         got = sc.hourly_usage_stream(spark, source, out, ckpt)
     assert_same_rows(got, stream_queries.CDR_STREAM_HOURLY_USAGE_SQL, sf001)
+
+
+def test_declared_schema_is_used(spark, sf001, scratch_dir):
+    from cdrlake.operators.conform import CALL_SCHEMA
+    source = sc.StreamSource(sf001, "cdr_records.parquet", declared_schema=CALL_SCHEMA)
+    out = sc.land_calls_stream(spark, source, os.path.join(scratch_dir, "l"),
+                               os.path.join(scratch_dir, "c"))
+    assert out.count() == read_calls(spark, sf001).count()
