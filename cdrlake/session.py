@@ -8,7 +8,6 @@ the driver and the executors share one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -90,10 +89,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     root = checkpoint_root(spark)
-    folder = f"{root}/cdrlake/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in folder and not folder.startswith("file:"):
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    return f"{root}/cdrlake/{purpose}/{uuid.uuid4().hex}"
 
 
 def object_store_conf(endpoint: str, access_key: str | None = None,
