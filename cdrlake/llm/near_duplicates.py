@@ -9,13 +9,17 @@ choice of one symbol to ignore, which finds all such pairs.  Links are then
 confirmed on the full sets.
 
 Groups of copies never become all their pairs.  Documents with equal sets are
-one node.  In each bucket all nodes are compared with one of them; after the
-groups are known, only nodes outside their bucket's main group are compared
-with the others.
+one node.  In each bucket all nodes are first compared with two of them.  After
+the groups are known, only nodes outside their bucket's main group are compared
+with the others.  Before any two sets are fetched, short checksums of their
+parts give a number of shingles in which they differ at least, which rules out
+most pairs that are no links.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -34,7 +38,11 @@ LEAST_PERCENT = 85
 #: Signature: CHUNKS numbers of four 14-bit symbols, each in 16 bits; pairs that differ in more than MOST_DIFFERENT aren't looked for.
 CHUNKS, MOST_DIFFERENT = 8, 15
 
+#: Parts of a set by hash, and bits in the checksum of each part.
+PARTS, PART_BITS = 512, 3
+
 _CHUNK_NAMES = [f"c{i}" for i in range(CHUNKS)]
+_SUM_NAMES = [f"s{bit}_{i}" for bit in range(PART_BITS) for i in range(PARTS // 64)]
 _ONES, _CARRY = 0x3FFF3FFF3FFF3FFF, 0x4000400040004000
 
 
@@ -58,9 +66,18 @@ def signature(found: np.ndarray) -> np.ndarray:
     return lanes.view(np.int64)
 
 
+def part_sums(found: np.ndarray) -> np.ndarray:
+    """Checksums of the parts of a sorted set, bit by bit, packed into numbers."""
+    part = (found >> np.uint64(64 - PARTS.bit_length() + 1)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    sums = np.zeros(PARTS, np.uint8)
+    sums[part[starts]] = np.bitwise_xor.reduceat(found, starts) & np.uint64(2 ** PART_BITS - 1)
+    return np.packbits((sums >> np.arange(PART_BITS, dtype=np.uint8)[:, None]) & 1, axis=1).reshape(-1).view(np.int64)
+
+
 def document_signatures(documents: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles, node (a digest of the set; missing if empty) and the signature's chunks."""
-    chunks = ", ".join(f"{name} long" for name in _CHUNK_NAMES)
+    """doc_id, text_key, n_shingles, node (a digest of the set; missing if empty) the signature's chunks and the checksums."""
+    names = [*_CHUNK_NAMES, *_SUM_NAMES]
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, sizes, nodes, signs = WordHashes(), [], [], []
@@ -68,15 +85,16 @@ def document_signatures(documents: DataFrame) -> DataFrame:
             found = shingle_set(text, words)
             sizes.append(len(found))
             nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-            signs.append(signature(found) if len(found) else np.zeros(CHUNKS, np.int64))
-        table = np.array(signs, np.int64).reshape(-1, CHUNKS)
+            signs.append(np.concatenate([signature(found), part_sums(found)]) if len(found) else np.zeros(len(names), np.int64))
+        table = np.array(signs, np.int64).reshape(-1, len(names))
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
              pa.array(nodes, pa.binary()), *(pa.array(x) for x in table.T)],
-            ["doc_id", "text_key", "n_shingles", "node", *_CHUNK_NAMES])
+            ["doc_id", "text_key", "n_shingles", "node", *names])
 
     return (documents.select(F.col("doc_id").cast("long"), F.unhex(F.md5(utf8())).alias("text_key"), utf8().alias("text"))
-            .mapInArrow(map_batches(sign), f"doc_id long, text_key binary, n_shingles long, node binary, {chunks}"))
+            .mapInArrow(map_batches(sign), f"doc_id long, text_key binary, n_shingles long, node binary, "
+                         + ", ".join(f"{name} long" for name in names)))
 
 
 def _bucket_keys() -> Column:
@@ -101,7 +119,20 @@ def _differing(a: str, b: str) -> Column:
     return total
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def _can_link(a: str, b: str) -> Column:
+    """False for pairs beyond the signature distance, and for pairs that differ in too many shingles.
+
+    Each part whose checksums differ holds at least one shingle of only one set.
+    """
+    apart = F.lit(0)
+    for i in range(PARTS // 64):
+        apart += F.bit_count(reduce(Column.bitwiseOR, (
+            F.col(f"{a}.s{bit}_{i}").bitwiseXOR(F.col(f"{b}.s{bit}_{i}")) for bit in range(PART_BITS))))
+    return (_differing(a, b) <= MOST_DIFFERENT) & (
+        (100 + LEAST_PERCENT) * apart <= (100 - LEAST_PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size")))
+
+
+def _links(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that are links by their full sets."""
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = WordHashes()
@@ -115,8 +146,8 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> Data
     full = stored(full, "shingle-sets")
     side = lambda name: full.select(F.col("node").alias(name), F.col("found").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * shared >= LEAST_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(
+        100 * shared >= LEAST_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "confirmed")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -131,33 +162,32 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     signed = stored(document_signatures(documents), "signatures")
     nodes = stored(signed.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"),
-        *(F.min(name).alias(name) for name in _CHUNK_NAMES)), "nodes")
-    signs = nodes.select("node", *_CHUNK_NAMES)
+        F.min("n_shingles").alias("size"), *(F.min(name).alias(name) for name in (*_CHUNK_NAMES, *_SUM_NAMES))), "nodes")
+    signs = nodes.select("node", "size", *_CHUNK_NAMES, *_SUM_NAMES)
     keys = nodes.select("node", _bucket_keys().alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(keys.join(shared.select("key", "head"), "key"), "buckets")
-
-    def close(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(signs.alias("x"), F.col("a") == F.col("x.node")).join(signs.alias("y"), F.col("b") == F.col("y.node"))
-                .where(_differing("x", "y") <= MOST_DIFFERENT).select("a", "b"))
+    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("tail")).where("head != tail")
+    buckets = stored(keys.join(heads, "key"), "buckets")
 
-    tried = stored(close(buckets.where(F.col("node") != F.col("head")).select(
-        F.col("head").alias("a"), F.col("node").alias("b")).distinct()), "pairs")
-    links = stored(_confirmed(tried, documents, nodes), "links")
-    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    pairs = buckets.select("node", F.explode(F.array("head", "tail")).alias("end")).where("node != end").select(
+        F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    near = (pairs.join(signs.alias("x"), F.col("a") == F.col("x.node")).join(signs.alias("y"), F.col("b") == F.col("y.node"))
+            .where(_can_link("x", "y")).select("a", "b"))
+    tried = stored(near, "pairs")
+    links = _links(tried, documents, nodes)
+    groups = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "groups")
 
     # What is left: pairs of nodes in one bucket but not in one group, of which one is outside the head's group.
-    placed = (buckets.join(groups, "node", "left").withColumn("own", F.coalesce("label", "node")).drop("label")
-              .join(groups.select(F.col("node").alias("head"), "label"), "head", "left")
-              .withColumn("main", F.coalesce("label", "head")).select("key", "node", "own", "main"))
-    placed = stored(placed, "placed")
-    strays = placed.where(F.col("own") != F.col("main")).join(signs, "node")
-    others = placed.join(strays.select("key").distinct(), "key", "left_semi").join(signs, "node")
-    rest = (strays.alias("x").join(others.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.own") != F.col("y.own"))
-                                   & (_differing("x", "y") <= MOST_DIFFERENT))
+    own = groups.withColumnRenamed("label", "own")
+    main = groups.select(F.col("node").alias("head"), F.col("label").alias("main"))
+    placed = (buckets.join(own, "node", "left").join(main, "head", "left")
+              .select("key", "node", F.coalesce("own", "node").alias("own"), F.coalesce("main", "head").alias("main")))
+    open_keys = placed.where("own != main").select("key").distinct()
+    others = stored(placed.join(open_keys, "key", "left_semi").join(signs, "node"), "others")
+    rest = (others.where("own != main").alias("x").join(
+                others.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.own") != F.col("y.own")) & _can_link("x", "y"))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
-    more = _confirmed(stored(rest, "pairs"), documents, nodes)
+    more = _links(stored(rest, "pairs"), documents, nodes)
     joined = connected_components(groups.select(F.col("node").alias("src"), F.col("label").alias("dst")).union(more))
 
     labelled = nodes.join(joined, "node", "left").select("node", "first_id", F.coalesce("label", "node").alias("label"))
