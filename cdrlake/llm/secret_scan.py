@@ -106,7 +106,10 @@ def scan_secrets(documents: DataFrame, owner: str = "source", repository: str =
                  F.array_sort(F.collect_set(F.when(
                      F.greatest("owner_count", "repository_count") <= most_owners, F.col("span")))).alias("live")))
     nothing = F.array().cast(_SPAN)
-    joined = found.join(spans, "text_key", "left")
+    # Texts without candidates, often copies, are spread by document instead of meeting under one key.
+    own = F.when((F.size("base") > 0) | (F.size("loose") > 0), F.col("text_key")).otherwise(
+        F.concat(F.lit("-"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    joined = found.join(spans.withColumnRenamed("text_key", "__key"), own == F.col("__key"), "left")
     # A bare value inside a span of KINDS is that span's own value.
     bare = F.filter(F.coalesce("known", nothing), lambda s: (s["rank"] == len(KINDS)) & ~F.exists(
         "base", lambda b: (b["start"] <= s["start"]) & (b["end"] >= s["end"])))
