@@ -106,17 +106,29 @@ def _bucket_keys() -> Column:
             mark = (4 * c + lane) << 16 * lane
             keys.append(F.col(name).bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)).bitwiseOR(
                 F.lit(mark).cast("long")))
-    return F.explode(F.array(*keys))
+    return F.posexplode(F.array(*keys)).alias("choice", "key")
+
+
+def _meets_here_first(a: str, b: str) -> Column:
+    """Whether this bucket's choice of chunk and symbol is the first under which a pair meets."""
+    first = F.lit(True)
+    for c, name in enumerate(_CHUNK_NAMES):
+        apart = _lanes_apart(a, b, name)
+        choice = F.col(f"{a}.choice")
+        first &= (choice < 4 * c + 4) | (apart > 1)
+        first &= ~choice.between(4 * c + 1, 4 * c + 3) | (apart > 0)
+    return first
+
+
+def _lanes_apart(a: str, b: str, name: str) -> Column:
+    """In how many symbols one chunk differs: adding ones carries out of a symbol's 14 bits unless all are zero."""
+    x = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
+    return F.bit_count((x + F.lit(_ONES)).bitwiseAND(F.lit(_CARRY)))
 
 
 def _differing(a: str, b: str) -> Column:
     """In how many symbols two signatures differ."""
-    total = F.lit(0)
-    for name in _CHUNK_NAMES:
-        x = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
-        # Adding ones to a symbol's 14 bits carries into the next bit unless all are zero.
-        total += F.bit_count((x + F.lit(_ONES)).bitwiseAND(F.lit(_CARRY)))
-    return total
+    return reduce(Column.__add__, (_lanes_apart(a, b, name) for name in _CHUNK_NAMES))
 
 
 def _can_link(a: str, b: str) -> Column:
@@ -164,7 +176,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"),
         F.min("n_shingles").alias("size"), *(F.min(name).alias(name) for name in (*_CHUNK_NAMES, *_SUM_NAMES))), "nodes")
     signs = nodes.select("node", "size", *_CHUNK_NAMES, *_SUM_NAMES)
-    keys = nodes.select("node", _bucket_keys().alias("key"))
+    keys = nodes.select("node", _bucket_keys())
     heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("tail")).where("head != tail")
     buckets = stored(keys.join(heads, "key"), "buckets")
 
@@ -180,11 +192,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     own = groups.withColumnRenamed("label", "own")
     main = groups.select(F.col("node").alias("head"), F.col("label").alias("main"))
     placed = (buckets.join(own, "node", "left").join(main, "head", "left")
-              .select("key", "node", F.coalesce("own", "node").alias("own"), F.coalesce("main", "head").alias("main")))
+              .select("key", "choice", "node", F.coalesce("own", "node").alias("own"), F.coalesce("main", "head").alias("main")))
     open_keys = placed.where("own != main").select("key").distinct()
     others = stored(placed.join(open_keys, "key", "left_semi").join(signs, "node"), "others")
     rest = (others.where("own != main").alias("x").join(
-                others.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.own") != F.col("y.own")) & _can_link("x", "y"))
+                others.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.own") != F.col("y.own")) & _can_link("x", "y")
+                & _meets_here_first("x", "y") & ((F.col("x.node") < F.col("y.node")) | (F.col("y.own") == F.col("y.main"))))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     more = _links(stored(rest, "pairs"), documents, nodes)
