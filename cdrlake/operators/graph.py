@@ -13,10 +13,13 @@ executor only recomputes from the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdrlake.functions.text import phone_e164
+from cdrlake.operators.components import connected_components
 from cdrlake.session import checkpoint_root
 
 
@@ -39,36 +42,6 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node with the least node id of its component.
-
-    ``edges`` has ``src`` and ``dst`` (direction ignored).  Each round takes
-    the least label among a node and its neighbours, then jumps each label to
-    its own label's label, which halves distances to the minimum and needs
-    O(log diameter) extra rounds.  Stops when no label changes.
-    """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    both = _checkpoint(both)
-    labels = _checkpoint(both.select(F.col("src").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("up"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("up", "label")).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
 def call_graph_components(cdr: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers with at least one link, their component and its size."""
     labels = connected_components(call_links(cdr, customers))
@@ -78,14 +51,14 @@ def call_graph_components(cdr: DataFrame, customers: DataFrame) -> DataFrame:
         "component_size")
 
 
-def influence_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                   max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+def influence_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+                   check_every: int = 5) -> DataFrame:
     """Damped random-walk rank over weighted directed links (PageRank).
 
     r(v) = (1 - d) / n + d * (sum_u r(u) * w(u, v) / W(u) + D / n), where D is
-    the rank held by nodes without outgoing links.  Iterates until the L1
-    change of one round (measured every ``check_every`` rounds) is below
-    ``tol``.  Ranks sum to 1.  Each round's
+    the rank held by nodes without outgoing links.  Iterates until no
+    rank changes by more than ``tol`` of itself in a round (measured every
+    ``check_every`` rounds), which damping guarantees.  No links, no ranks.  Ranks sum to 1.  Each round's
     ranks are checkpointed: the next round reads them three times, and the
     checkpoint also truncates the plan, which would otherwise grow with
     every round.
@@ -99,7 +72,7 @@ def influence_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                         .select("node", F.col("w_out").isNull().alias("dangling")))
     n = nodes.count()
     ranks = _checkpoint(nodes.select("node", "dangling", F.lit(1.0 / max(n, 1)).alias("rank")))
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
@@ -109,13 +82,13 @@ def influence_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                .join(contrib, "node", "left")
                .crossJoin(F.broadcast(dangling))
                .select("node", "dangling", "old",
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dmass") / n))
+                       (F.lit((1 - damping) / max(n, 1))
+                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dmass") / max(n, 1)))
                        .alias("rank")))
         new = _checkpoint(new)
         ranks = new.select("node", "dangling", "rank")
-        if i % check_every == 0 or i == max_rounds:
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        if i % check_every == 0:
+            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
             if delta is None or delta < tol:
                 break
     return ranks.select(F.col("node").alias("customer_id"), "rank")

@@ -26,7 +26,6 @@ from cdrlake.functions.labels import has_label, label_value, labels_text
 from cdrlake.functions.levels import level_from_steps
 from cdrlake.functions.timecols import (MICROS_PER_SECOND, epoch_micros, from_epoch_micros,
                                          ntz_literal)
-from cdrlake.operators.skew import hot_keys
 
 SERIES = ["metric", "labels"]
 
@@ -61,6 +60,12 @@ class Grid:
         return from_epoch_micros(F.lit(self.start_us) + k * F.lit(self.step_us))
 
 
+def _needed(samples: DataFrame, grid: Grid, width: dt.timedelta) -> DataFrame:
+    """The samples that some window of the grid can hold; the bounds reach the scan."""
+    return samples.where(F.col("value").isNotNull() & (F.col("ts") > ntz_literal(grid.start - width))
+                         & (F.col("ts") <= ntz_literal(grid.end)))
+
+
 def _micros(delta: dt.timedelta) -> int:
     return delta // dt.timedelta(microseconds=1)
 
@@ -118,7 +123,7 @@ def resample(samples: DataFrame, grid: Grid,
     width = _micros(lookback)
     if width <= 0:
         raise ValueError("lookback must be positive")
-    s = samples.where(F.col("value").isNotNull()).select(
+    s = _needed(samples, grid, lookback).select(
         "metric", "labels", "ts", "value", epoch_micros("ts").alias("t_us"))
     copies = s.select("metric", "labels", "ts", "value",
                       F.explode(_covered_points(F.col("t_us"), grid, width)).alias("k"))
@@ -149,23 +154,16 @@ def difference(left: DataFrame, right: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- rates
 
-def previous_sample(samples: DataFrame, bucket: dt.timedelta = dt.timedelta(hours=1),
-                    hot_bucket: dt.timedelta = dt.timedelta(minutes=1),
-                    hot_share: float = 0.001) -> DataFrame:
+def previous_sample(samples: DataFrame, bucket: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Add ``prev_us`` and ``prev_value``: the series' previous sample.
 
     Ordering happens inside (series, time bucket) partitions, so even a very
     long, dense series is split across tasks; the first sample of a bucket
     takes the last sample of the series' previous non-empty bucket from a
-    summary with one row per (series, bucket).  Series holding at least
-    ``hot_share`` of all samples (at most 1 / ``hot_share`` of them, a
-    broadcast list) use the finer ``hot_bucket``.
+    summary with one row per (series, bucket).
     """
-    hot = hot_keys(samples, ["metric", "labels"], hot_share)
-    width = F.when(F.col("hot"), F.lit(_micros(hot_bucket))).otherwise(F.lit(_micros(bucket)))
-    s = (samples.join(F.broadcast(hot), ["metric", "labels"], "left")
-         .withColumn("t_us", epoch_micros("ts")))
-    s = s.withColumn("__b", F.floor(F.col("t_us") / width).cast("long")).drop("hot")
+    s = samples.withColumn("t_us", epoch_micros("ts"))
+    s = s.withColumn("__b", F.floor(F.col("t_us") / F.lit(_micros(bucket))).cast("long"))
     w = Window.partitionBy("metric", "labels", "__b").orderBy("t_us")
     s = (s.withColumn("prev_us", F.lag("t_us").over(w))
          .withColumn("prev_value", F.lag("value").over(w)))
@@ -187,7 +185,7 @@ def _window_stats(samples: DataFrame, grid: Grid, window: dt.timedelta) -> DataF
     width = _micros(window)
     if width <= 0:
         raise ValueError("window must be positive")
-    clean = dedup_samples(samples.where(F.col("value").isNotNull()))
+    clean = dedup_samples(_needed(samples, grid, window))
     s = previous_sample(clean)
     step = F.when(F.col("value") >= F.col("prev_value"),
                   F.col("value") - F.col("prev_value")).otherwise(F.col("value"))
@@ -317,8 +315,7 @@ def sum_bucket_rates(rates: DataFrame, bucket_metric: str, by: Sequence[str]) ->
 def last_value(samples: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Each series' newest sample (or newest with a non-NULL value)."""
     s = samples.where(F.col("value").isNotNull()) if skip_nulls else samples
-    newest = s.groupBy("metric", "labels").agg(F.max(F.struct("ts", "value")).alias("n"))
-    return newest.select("metric", "labels", F.col("n.ts").alias("ts"), F.col("n.value").alias("value"))
+    return s.groupBy("metric", "labels").agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
 
 
 THRESHOLD_STEPS = ((None, "green"), (80.0, "red"))

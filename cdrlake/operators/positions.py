@@ -21,11 +21,12 @@ _MID = "__pos_mid"
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
-                   within: Sequence[str] = ()) -> DataFrame:
+                   within: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
     """Add a 1-based ``name`` column following ``order``.
 
     With ``within``, positions restart at 1 for each group of those columns;
-    ``order`` should then start with the same columns.
+    ``order`` should then start with the same columns.  ``few_groups`` says that
+    there are so few that a row for each can be sent to every task.
     """
     checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
@@ -43,6 +44,6 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
               .withColumn("__global", F.col("__offset") + index + 1))
     if within:
         firsts = placed.groupBy(*within).agg(F.min("__global").alias("__first"))
-        placed = placed.join(firsts, list(within)).withColumn(
+        placed = placed.join(F.broadcast(firsts) if few_groups else firsts, list(within)).withColumn(
             "__global", F.col("__global") - F.col("__first") + 1)
     return placed.select(*df.columns, F.col("__global").cast("int").alias(name))

@@ -51,15 +51,11 @@ def split_valid(cdr: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_validated(cdr: DataFrame, out: str) -> tuple[str, str]:
     """Write ``<out>/valid`` (rows unchanged) and ``<out>/quarantine`` (with reasons).
 
-    The reasons are computed once and the tagged rows checkpointed, so both
-    tables come from one pass over the input.
+    Each is written from its own filtered scan, without a copy of the whole table.
     """
     from cdrlake.sources.sinks import write_parquet
-    checkpoint_root(cdr.sparkSession)
-    tagged = with_reasons(cdr).checkpoint(eager=True)
-    valid = write_parquet(tagged.where(F.col("reasons") == "").drop("reasons"), f"{out}/valid")
-    quarantine = write_parquet(tagged.where(F.col("reasons") != ""), f"{out}/quarantine")
-    return valid, quarantine
+    valid, quarantine = split_valid(cdr)
+    return write_parquet(valid, f"{out}/valid"), write_parquet(quarantine, f"{out}/quarantine")
 
 
 def cdr_validation(cdr: DataFrame) -> DataFrame:

@@ -75,6 +75,8 @@ def _means(df: DataFrame, seg: str, cols=FEATURES) -> dict[int, list[float]]:
 def usage_segments(cdr: DataFrame, k: int = 5, seed: int = 7, max_refine: int = 100) -> DataFrame:
     points = standardise(usage_features(cdr)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if points.isEmpty():
+            return points.select("customer_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
         vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
         model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(vec)
         # k centres of five numbers each: bounded, fine on the driver.
@@ -88,6 +90,8 @@ def usage_segments(cdr: DataFrame, k: int = 5, seed: int = 7, max_refine: int =
             centres = means
             if moved == 0:
                 break
+        else:
+            raise RuntimeError(f"segments still change after {max_refine} refinements")
         best = _assign(centres)
         result = points.select("customer_id", best["k"].cast("int").alias("segment"),
                                best["d"].alias("distance"))

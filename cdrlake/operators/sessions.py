@@ -15,67 +15,36 @@ from pyspark.sql import functions as F
 
 from cdrlake.functions.text import norm_category
 from cdrlake.functions.timecols import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
-from cdrlake.operators.skew import hot_keys
 from cdrlake.session import checkpoint_root
 
 
-def call_sessions(cdr: DataFrame, gap_seconds: int = 1800,
-                  bucket_seconds: int = 900, hot_bucket_seconds: int = 60,
-                  hot_share: float = 0.001) -> DataFrame:
+def call_sessions(cdr: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 900) -> DataFrame:
     """Group each customer's calls into sessions split by gaps > ``gap_seconds``.
 
     A call opens a session when its start is more than the gap after the
     previous call's start (equal starts stay together).
 
-    Calls are sorted once, inside (customer, bucket) partitions, and reduced
-    to segments: runs of calls within one bucket that no gap separates.  The
-    segment table (one row per session piece, far smaller than the calls)
-    is checkpointed; a window over one row per (customer, bucket) then
-    decides which segments continue the previous bucket's last session.
-
-    Customers holding at least ``hot_share`` of all calls get finer buckets
-    (``hot_bucket_seconds``), so even a customer with a third of all calls is
-    spread over many tasks.  The hot list has at most 1 / ``hot_share``
-    entries and is broadcast.
+    A time bucket no wider than the gap can't hold the border of a session, so
+    calls are first reduced to one row per (customer, bucket) by a hash
+    aggregate; only these rows are put in order.
     """
-    gap = gap_seconds * MICROS_PER_SECOND
-    calls = (cdr.where(F.col("customer_id").isNotNull() & F.col("call_start_time").isNotNull())
-             .select("customer_id", "call_start_time", "call_end_time", "cost",
-                     epoch_micros("call_start_time").alias("t")))
-    hot = hot_keys(calls, "customer_id", hot_share)
-    width = F.when(F.col("hot"), F.lit(hot_bucket_seconds * MICROS_PER_SECOND)) \
-        .otherwise(F.lit(bucket_seconds * MICROS_PER_SECOND))
-    calls = (calls.join(F.broadcast(hot), "customer_id", "left")
-             .withColumn("b", F.floor(F.col("t") / width)).drop("hot"))
-    in_bucket = Window.partitionBy("customer_id", "b").orderBy("t")
-    calls = calls.withColumn("prev_t", F.lag("t").over(in_bucket))
-    calls = calls.withColumn(
-        "seg", F.sum((F.col("t") - F.col("prev_t") > gap).cast("int")).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    segments = calls.groupBy("customer_id", "b", F.coalesce("seg", F.lit(0)).alias("seg")).agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"),
-        F.min("call_start_time").alias("start"),
-        F.max(F.greatest("call_start_time", "call_end_time")).alias("end"),
-        F.count(F.lit(1)).alias("calls"),
-        F.sum(F.col("cost").cast("decimal(20,2)")).alias("cost"))
-    checkpoint_root(cdr.sparkSession)
-    segments = segments.checkpoint(eager=True)
-    chunks = segments.groupBy("customer_id", "b").agg(
-        F.min("first_t").alias("chunk_first"), F.max("last_t").alias("chunk_last"),
-        F.max("seg").alias("n_inner"))
-    across = Window.partitionBy("customer_id").orderBy("b")
-    chunks = chunks.withColumn("prev_last", F.lag("chunk_last").over(across))
-    chunks = chunks.withColumn(
-        "chunk_open",
-        (F.col("prev_last").isNull() | (F.col("chunk_first") - F.col("prev_last") > gap))
-        .cast("long"))
-    chunks = chunks.withColumn(
-        "offset", F.coalesce(F.sum(F.col("chunk_open") + F.col("n_inner")).over(
-            across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = segments.join(chunks.select("customer_id", "b", "chunk_open", "offset"),
-                             ["customer_id", "b"])
-    numbered = numbered.withColumn(
-        "session_no", F.col("offset") + F.col("chunk_open") + F.col("seg"))
+    if not 0 < bucket_seconds <= gap_seconds:
+        raise ValueError("bucket_seconds must be positive and at most gap_seconds")
+    t = epoch_micros("call_start_time")
+    buckets = (cdr.where(F.col("customer_id").isNotNull() & F.col("call_start_time").isNotNull())
+               .select("customer_id", "call_start_time", "call_end_time", "cost", t.alias("t"),
+                       F.floor(t / F.lit(bucket_seconds * MICROS_PER_SECOND)).alias("b"))
+               .groupBy("customer_id", "b").agg(
+                   F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+                   F.min("call_start_time").alias("start"),
+                   F.max(F.greatest("call_start_time", "call_end_time")).alias("end"),
+                   F.count(F.lit(1)).alias("calls"),
+                   F.sum(F.col("cost").cast("decimal(20,2)")).alias("cost")))
+    in_order = Window.partitionBy("customer_id").orderBy("b")
+    gap = F.col("first_t") - F.lag("last_t").over(in_order)
+    opens = buckets.withColumn("opens", (gap > gap_seconds * MICROS_PER_SECOND).cast("long"))
+    numbered = opens.withColumn("session_no", F.sum(F.coalesce("opens", F.lit(1))).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return numbered.groupBy("customer_id", "session_no").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),

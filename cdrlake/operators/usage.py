@@ -177,7 +177,7 @@ def cost_outliers(cdr: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Voice calls priced more than ``sigmas`` standard deviations above their service's mean.
 
     The per-service statistics are a small aggregate joined back on the
-    service; adaptive execution broadcasts it once its size is known.
+    service; with one row per service type it is always small enough to broadcast.
     """
     considered = (cdr.where(_is("voice") & (F.col("duration_seconds") > 0)
                             & F.col("cost").isNotNull() & F.col("service_type").isNotNull())
@@ -188,7 +188,7 @@ def cost_outliers(cdr: DataFrame, sigmas: float = 3.0) -> DataFrame:
     stats = considered.groupBy("service_type").agg(
         F.avg("cost_per_minute").alias("group_mean"),
         F.stddev_samp("cost_per_minute").alias("group_stddev"))
-    joined = considered.join(stats, "service_type")
+    joined = considered.join(F.broadcast(stats), "service_type")
     return (joined.where(F.col("group_stddev").isNotNull()
                          & (F.col("cost_per_minute")
                             > F.col("group_mean") + sigmas * F.col("group_stddev")))

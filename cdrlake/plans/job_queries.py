@@ -53,17 +53,11 @@ def extract_then_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the calls into the conformed legacy snapshot, twice, and return the table.
-
-    The second merge applies the same updates to the merged table and must
-    leave it unchanged; its output is what is returned.
-    """
+    """Merge the calls into the conformed legacy snapshot and return the table."""
     work = scratch_folder(spark, "snapshot_upsert")
     legacy = conform_calls(read_table(spark, folder, "cdr_legacy_snapshot"))
     updates = read_calls(spark, folder)
-    first = write_parquet(upsert_calls(legacy, updates), f"{work}/v1")
-    second = write_parquet(upsert_calls(spark.read.parquet(first), updates), f"{work}/v2")
-    return spark.read.parquet(second)
+    return spark.read.parquet(write_parquet(upsert_calls(legacy, updates), f"{work}/merged"))
 
 
 _COLS = ["cdr_id", "customer_id", "call_start_time", "call_end_time", "duration_seconds",

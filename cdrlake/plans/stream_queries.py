@@ -15,7 +15,8 @@ from cdrlake.streaming import metrics as sm
 
 
 def _source(folder: str, table: str) -> sc.StreamSource:
-    return sc.StreamSource(folder, f"{table}.parquet")
+    # The pattern matches a single file as well as a folder of part files.
+    return sc.StreamSource(f"{folder.rstrip('/')}/{table}.[p]arquet", "*.parquet")
 
 
 def cdr_stream_landing(spark: SparkSession, folder: str) -> DataFrame:

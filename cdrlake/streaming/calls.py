@@ -120,7 +120,9 @@ def service_revenue_report(spark: SparkSession, out: str) -> DataFrame:
         added = spark.read.parquet(f"{out}/new_customers")
         customers = added.groupBy("service_type").agg(
             F.sum("customers").alias("unique_customers"))
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         customers = spark.createDataFrame([], "service_type string, unique_customers bigint")
     joined = totals.join(customers, totals["service_type"].eqNullSafe(customers["service_type"]),
                          "left")
@@ -161,7 +163,9 @@ def hourly_usage_table(spark: SparkSession, out: str) -> DataFrame:
     """Current hourly totals from the stream's batch folders."""
     try:
         updates = spark.read.parquet(f"{out}/updates")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
                                          "calls bigint, revenue double")
     newest = updates.groupBy("window_start", "window_end").agg(

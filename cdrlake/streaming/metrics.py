@@ -35,7 +35,9 @@ def last_value_table(spark: SparkSession, out: str) -> DataFrame:
     """The current value of every series from the stream's batch folders."""
     try:
         updates = spark.read.parquet(f"{out}/updates")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "metric string, labels string, ts timestamp_ntz, "
                                          "value double")
     newest = updates.groupBy("metric", "labels").agg(F.max("n").alias("n"))

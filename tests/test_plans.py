@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cdrlake.plans import (call_reports, metric_queries, snapshot_queries, usage_queries)
@@ -42,10 +44,17 @@ def test_no_python_evaluation(spark, sf001, query):
         assert node not in plan
 
 
-def test_sessions_sort_calls_once_and_window_only_over_buckets(spark, sf001):
-    """Raw calls are consumed once into checkpointed segments; the customer
-    window that remains runs over one row per (customer, bucket)."""
+def test_sessions_order_only_buckets(spark, sf001):
     plan = _plan(usage_queries.call_sessions(spark, sf001))
-    assert "FileScan parquet" not in plan
-    windows = [line for line in plan.splitlines() if " Window [" in line]
-    assert windows and all("lag(chunk_last" in w or "sum(_w" in w for w in windows)
+    assert plan.index("Window") < plan.index("HashAggregate(keys=[customer_id", plan.index("Window"))
+    assert "Join" not in plan and "RDD" not in plan
+
+
+def test_metric_window_reaches_the_scan(spark, sf001):
+    for query in (metric_queries.metric_resample, metric_queries.metric_rate):
+        plan = _plan(query(spark, sf001))
+        assert re.search(r"PushedFilters: [^]]*IsNotNull\(value\), Greater", plan)
+
+
+def test_outliers_do_not_shuffle_calls_by_service(spark, sf001):
+    assert "BroadcastHashJoin" in _plan(usage_queries.cost_outliers(spark, sf001))

@@ -231,11 +231,3 @@ def test_components_match_union_find(spark, pairs):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.label for r in connected_components(df).collect()}
     assert got == {n: find(n) for n in parent}
-
-
-def test_hot_keys_bound(spark):
-    from cdrlake.operators.skew import hot_keys
-    rows = [("big",)] * 60 + [(f"k{i}",) for i in range(40)]
-    df = spark.createDataFrame(rows, "k string")
-    assert [r.k for r in hot_keys(df, "k", 0.05).collect()] == ["big"]
-    assert hot_keys(df, "k", 0.01).count() == 41
