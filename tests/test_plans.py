@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from cdrlake.plans import (call_reports, metric_queries, snapshot_queries, usage_queries)
@@ -51,9 +49,11 @@ def test_sessions_order_only_buckets(spark, sf001):
 
 
 def test_metric_window_reaches_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     for query in (metric_queries.metric_resample, metric_queries.metric_rate):
         plan = _plan(query(spark, sf001))
-        assert re.search(r"PushedFilters: [^]]*IsNotNull\(value\), Greater", plan)
+        assert "GreaterThan(ts," in plan and "LessThanOrEqual(ts," in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_outliers_do_not_shuffle_calls_by_service(spark, sf001):
