@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdrlake.operators.conform import conform_calls
 from cdrlake.operators.upsert import upsert_calls
@@ -39,6 +40,20 @@ def extract_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
     return res.to_frame(spark)
 
 
+def extract_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land a day's calls and the roster in the text layout; the result row adds the landed column types."""
+    root = scratch_folder(spark, "extract_text_job")
+    res = extract.extract_job(spark, read_calls(spark, folder), read_customers(spark, folder),
+                              root, "incremental", INCREMENTAL_END, 24, text_layout=True)
+
+    def types_of(path: str | None):
+        types = [kind for _, kind in spark.read.parquet(path).dtypes] if path else None
+        return F.lit(",".join(types) if types else None).cast("string")
+
+    return res.to_frame(spark).select("*", types_of(res.cdr_path).alias("cdr_types"),
+                                      types_of(res.customer_path).alias("customer_types"))
+
+
 def extract_backfill(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "extract_backfill")
     return extract.extract_backfill(spark, read_calls(spark, folder), root,

@@ -72,13 +72,25 @@ def test_rerun_replaces(spark, scratch_dir):
     assert spark.read.parquet(res.cdr_path).count() == 3
 
 
-def test_backfill_resumes_without_gaps(spark, scratch_dir, sf001):
+def test_backfill_resumes_without_gaps(spark, scratch_dir, sf001, monkeypatch):
     from cdrlake.sources.tables import read_calls
     calls = read_calls(spark, sf001)
     lo, hi = dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 11, 6)
-    part = extract.extract_backfill(spark, calls, scratch_dir, lo, hi, 48, stop_after=2)
-    assert part.count() == 2
+    land, landings = extract.land_calls, []
+
+    def land_two(*args, **kwargs):
+        if len(landings) == 2:
+            raise RuntimeError("stopped")
+        landings.append(args[1])
+        return land(*args, **kwargs)
+
+    monkeypatch.setattr(extract, "land_calls", land_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        extract.extract_backfill(spark, calls, scratch_dir, lo, hi, 48, parallelism=1)
+    first = landings.copy()
+    monkeypatch.setattr(extract, "land_calls", lambda *a, **k: landings.append(a[1]) or land(*a, **k))
     whole = extract.extract_backfill(spark, calls, scratch_dir, lo, hi, 48)
+    assert len(landings) == 6 and not set(first) & set(landings[2:])
     rows = sorted(whole.collect())
     assert len(rows) == 6 and rows[-1].window_end == hi
     assert all(a.window_end == b.window_start for a, b in zip(rows, rows[1:]))
@@ -90,6 +102,25 @@ def test_backfill_resumes_without_gaps(spark, scratch_dir, sf001):
     assert landed.count() == n[0][0] == landed.select("cdr_id").distinct().count()
 
 
+def test_report_reads_both_layouts_alike(spark, sf001, tmp_path):
+    from cdrlake.sources.tables import read_calls, read_customers
+    end, found = dt.datetime(2025, 3, 15, 12), []
+    for text_layout in (False, True):
+        root = str(tmp_path / str(text_layout))
+        res = extract.extract_job(spark, read_calls(spark, sf001), read_customers(spark, sf001), root,
+                                  "incremental", end, 24, text_layout=text_layout)
+        ids = [int(r.cdr_id) for r in spark.read.parquet(res.cdr_path).collect()]
+        summary = report.report_job(spark, root, "rep", end)
+        found.append((ids, summary.total_records, summary.unique_customers, summary.high_churn_risk_customers))
+    assert found[0] == found[1] and found[0][0]
+
+
+def test_text_extract_types(spark, sf001):
+    row = job_queries.extract_text_job(spark, sf001).first()
+    assert row.cdr_types == "string,string,string,string,int,string,string,float,string,string"
+    assert row.customer_types == ",".join(["string"] * 6)
+
+
 def test_report_job_on_full_extract(spark, sf001, scratch_dir):
     from cdrlake.sources.tables import read_calls, read_customers
     now = dt.datetime(2025, 4, 1)
