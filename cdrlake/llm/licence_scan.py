@@ -82,11 +82,14 @@ def bigrams(text: Column) -> Column:
 
     A text of one word has that word; a text without words has none.
     """
-    words = F.filter(words_of(text), lambda w: w != "")
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
-                       F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.when(F.size(words) < 2, words).otherwise(F.array_distinct(pairs))
+    def pairs(words: Column) -> Column:
+        count = F.greatest(F.size(words) - 1, F.lit(0))
+        joined = F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count),
+                            lambda a, b: F.concat_ws(" ", a, b))
+        return F.when(F.size(words) < 2, words).otherwise(F.array_distinct(joined))
+
+    # As the argument of a function, the words are split once and not at each mention.
+    return F.transform(F.array(F.filter(words_of(text), lambda w: w != "")), pairs)[0]
 
 
 def scan_licences(documents: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
@@ -114,18 +117,18 @@ def scan_licences(documents: DataFrame, templates: DataFrame, least: float = 0.8
 
     # Each first bigram's longer word: a text without any of these needs no closer look.
     longer = F.array_max(F.transform(F.split("bigram", " "), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
-    bounds = index.agg(F.collect_set("bigram").alias("first"), F.collect_set(longer).alias("words"),
-                       F.min(F.size("t")).alias("low"), F.max(F.size("t")).alias("high"))
+    bounds = index.agg(F.collect_set(longer).alias("words"), F.min(F.size("t")).alias("low"),
+                       F.max(F.size("t")).alias("high"))
     lines = F.split("text", r"\r?\n")
     places = F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)
     found = (documents.select("doc_id", "text")
              .join(F.broadcast(bounds.select("words")), F.arrays_overlap(words_of(F.col("text")), "words"))
              .select("doc_id", F.posexplode(places).alias("place", "line"))
              .select("doc_id", "place", bigrams(F.col("line")).alias("b")))
-    # One row of the templates' first bigrams.
-    hits = (found.join(F.broadcast(bounds), F.size("b").between(F.col("low") * share, F.col("high") / share)
-                       & F.arrays_overlap("b", "first"))
-            .select("doc_id", "place", "b", F.explode(F.array_intersect("b", "first")).alias("bigram")))
+    # ``bounds`` is one row: the sizes that any template allows.
+    hits = (found.join(F.broadcast(bounds.select("low", "high")),
+                       F.size("b").between(F.col("low") * share - 1e-9, F.col("high") / share + 1e-9))
+            .select("doc_id", "place", "b", F.explode("b").alias("bigram")))
     size = F.size("b")
     compared = (hits.join(F.broadcast(index), "bigram")
                 .where(size.between(F.size("t") * share - 1e-9, F.size("t") / share + 1e-9))
