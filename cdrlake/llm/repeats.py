@@ -8,7 +8,8 @@ the work in proportion to the text:
 * Samples: each window points at one short stretch inside it, the one of least
   name.  Equal windows point at the same place within them, so the sampled
   places cover all possible matches.  Neighbouring windows mostly share theirs
-  and travel as one row.
+  and travel as one row.  A row is named by all that its windows are sure to
+  have in common, which tells most chance matches of short stretches apart.
 * Rows whose whole surroundings agree are settled together.  Only at the edges
   of a repeat, where surroundings differ, are single windows compared.
 
@@ -19,7 +20,7 @@ same doc_id and text count as one document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,13 @@ from pyspark.sql import functions as F
 from cdrlake.llm.text import map_batches, mixed, utf8
 from cdrlake.sources.staging import stored
 
-#: Windows of a long text that are handled at a time.
-SEGMENT = 1 << 19
+#: Symbols that are handled at a time: short texts together, long ones in segments.
+SEGMENT = 1 << 15
 
-_FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+#: Parts of a window by where its sample lies; the more, the longer the stretches that name a row, and the more rows.
+BANDS = 3
+
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 20) - 1)
 
 #: Turns texts into functions that give the symbols of one text; made once for each batch.
@@ -41,9 +45,9 @@ Symbols = Callable[[], Callable[[bytes], np.ndarray]]
 
 def joined_names(*parts: np.ndarray) -> np.ndarray:
     """One name for stretches that stand at given distances, from their names."""
-    total = mixed(parts[0] * _FACTORS[0])
-    for k, part in enumerate(parts[1:], 1):
-        total = total * _FACTORS[2] + part * _FACTORS[k % 2]
+    total = parts[0]
+    for part in parts[1:]:
+        total = total * _FACTOR + part
     return mixed(total)
 
 
@@ -61,11 +65,32 @@ def window_names(names: np.ndarray, size: int, length: int) -> np.ndarray:
     return joined_names(names[:len(names) - (length - size)], names[length - size:])
 
 
-def sampled_rows(symbols: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, name of the sample and name of the surroundings.
+def blocks(pieces: Iterable[tuple[int, int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pieces of texts (row of the text, place in it, symbols) end to end, about ``SEGMENT`` symbols at a time.
+
+    Yields the rows, the places, where each piece starts and the last one ends, and the symbols.
+    """
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece[2])
+        if size >= SEGMENT:
+            yield _end_to_end(held)
+            held, size = [], 0
+    if held:
+        yield _end_to_end(held)
+
+
+def _end_to_end(held: list[tuple[int, int, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    rows, places, parts = zip(*held)
+    return np.array(rows), np.array(places), np.cumsum([0, *map(len, parts)]), np.concatenate(parts)
+
 
-    Each row stands for neighbouring windows with one sample; together the rows
-    hold each window once.
+def sampled_rows(symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Piece, first window, number of windows, name of what they have in common and name of the surroundings.
+
+    Each row stands for neighbouring windows whose sample is one and lies in the
+    same band of them; together the rows hold each window of a piece once.
     """
     size, names, shorter = stretch_names(symbols, length)
     third = max(size // 3, 1)
@@ -76,13 +101,25 @@ def sampled_rows(symbols: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         lowest = np.minimum(lowest[:-reach], lowest[reach:])
         reach *= 2
     lowest = np.minimum(lowest[:n], lowest[width - reach:width - reach + n])
-    at = (lowest & _PLACE).astype(np.int64)
-    cuts = np.flatnonzero(at[1:] != at[:-1]) + 1
-    first, end = np.concatenate([[0], cuts]), np.concatenate([cuts, [n]])
+    at = (lowest & _PLACE).astype(np.int32)
+    band_width = -(-width // BANDS)
+    band = (at - np.arange(n, dtype=np.int32)) // np.int32(band_width)
+    cuts = np.flatnonzero((at[1:] != at[:-1]) | (band[1:] != band[:-1])) + 1
+    closes = starts[1:] - length + 1
+    first = np.unique(np.concatenate([cuts, starts[:-1], closes[:-1]]))
+    end = np.append(first[1:], n)
+    piece = np.searchsorted(starts, first, "right") - 1
+    inside = first < closes[piece]
+    first, end, piece = first[inside], end[inside], piece[inside]
+    at, band = at[first].astype(np.int64), band[first].astype(np.int64)
     last = end - 1 + length - size
     cover = [names[np.minimum(first + step, last)] for step in range(0, 2 * length, size)]
-    around = joined_names(*cover, names[last], (end - first).astype(np.uint64), (at[first] - first).astype(np.uint64))
-    return first, end - first, shorter[at[first]], around
+    around = joined_names(*cover, names[last], (end - first).astype(np.uint64), (at - first).astype(np.uint64))
+    # What every window with its sample in this band holds, whichever of them the row has.
+    begin = at - band * band_width
+    close = at - np.minimum((band + 1) * band_width, width) + 1 + length - third
+    common = joined_names(shorter[begin], shorter[(begin + close) // 2], shorter[close], band.astype(np.uint64))
+    return piece, first, end - first, common, around
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -95,18 +132,22 @@ def _part() -> Column:
 
 
 def _sampled(documents: DataFrame, symbols: Symbols, length: int) -> DataFrame:
-    def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
-        read, rows, made = symbols(), [], []
-        for row, text in enumerate(batch.column("text").to_pylist()):
+    def segments(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray]]:
+        read = symbols()
+        for row, text in enumerate(texts):
             coded = read(text)
             for begin in range(0, len(coded) - length + 1, SEGMENT):
-                first, count, name, around = sampled_rows(coded[begin:begin + SEGMENT + length - 1], length)
-                rows.append(np.full(len(first), row))
-                made.append((first + begin, count, name.view(np.int64), around.view(np.int64)))
+                yield row, begin, coded[begin:begin + SEGMENT + length - 1]
+
+    def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
+        made = []
+        for rows, places, starts, joined in blocks(segments(batch.column("text").to_pylist())):
+            piece, first, count, name, around = sampled_rows(joined, starts, length)
+            made.append((rows[piece], first - starts[piece] + places[piece], count, name.view(np.int64), around.view(np.int64)))
         if not made:
             return None
-        first, count, name, around = map(np.concatenate, zip(*made))
-        rows = pa.array(np.concatenate(rows))
+        rows, first, count, name, around = map(np.concatenate, zip(*made))
+        rows = pa.array(rows)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(rows), batch.column("part").take(rows), pa.array(first.astype(np.int32)),
              pa.array(count.astype(np.int32)), pa.array(name), pa.array(around)],
@@ -118,22 +159,31 @@ def _sampled(documents: DataFrame, symbols: Symbols, length: int) -> DataFrame:
 
 def _single_windows(documents: DataFrame, rows: DataFrame, symbols: Symbols, length: int) -> DataFrame:
     """Name and place of each window that ``rows`` stand for."""
-    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        read, rows, places, found = symbols(), [], [], []
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+        read = symbols()
         for row, (text, runs) in enumerate(zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist())):
             coded = read(text)
-            runs = sorted((run["first"], run["count"]) for run in runs)
-            for first, count in runs:
-                size, names, _ = stretch_names(coded[first:first + count + length - 1], length)
-                found.append(window_names(names, size, length).view(np.int64))
-                places.append(np.arange(first, first + count, dtype=np.int32))
-                rows.append(np.full(count, row))
-        rows = pa.array(np.concatenate(rows))
+            for first, end in merged_runs(runs):
+                for begin in range(first, end, SEGMENT):
+                    yield row, begin, coded[begin:min(begin + SEGMENT, end) + length - 1]
+
+    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        made = []
+        for rows, places, starts, joined in blocks(stretches(batch)):
+            size, names, _ = stretch_names(joined, length)
+            counts = np.diff(starts) - length + 1
+            piece = np.repeat(np.arange(len(counts)), counts)
+            within = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+            made.append((rows[piece], within + places[piece],
+                         window_names(names, size, length)[within + starts[piece]].view(np.int64)))
+        rows, first, name = map(np.concatenate, zip(*made))
+        rows = pa.array(rows)
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(rows), batch.column("part").take(rows),
-             pa.array(np.concatenate(places)), pa.array(np.concatenate(found))], ["doc_id", "part", "first", "name"])
+            [batch.column("doc_id").take(rows), batch.column("part").take(rows), pa.array(first.astype(np.int32)),
+             pa.array(name)], ["doc_id", "part", "first", "name"])
 
-    runs = rows.groupBy("doc_id", "part").agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+    runs = rows.groupBy("doc_id", "part").agg(
+        F.collect_set(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("count")).alias("end"))).alias("runs"))
     texts = _keyed(documents).dropDuplicates(["doc_id", "part"])
     return _on_document(texts, runs, "inner").mapInArrow(
         map_batches(windows), "doc_id long, part int, first int, name long")
@@ -152,7 +202,7 @@ def repeated_stretches(documents: DataFrame, symbols: Symbols, length: int, spar
     """
     place = F.struct("doc_id", "part", "first")
     rows = _sampled(documents, symbols, length)
-    again = rows.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("name")
+    again = rows.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
     rows = stored(rows.join(again, "name"), "sampled-rows")
     groups = rows.groupBy("name", "around").agg(F.min(place).alias("low"), F.max(place).alias("high"))
     mixed_names = groups.groupBy("name").agg(F.min("around").alias("a"), F.max("around").alias("b")).where("a != b").select(

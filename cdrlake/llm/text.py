@@ -41,9 +41,12 @@ class WordHashes(dict):
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
-    values = (values ^ (values >> np.uint64(30))) * _MIX[0]
-    values = (values ^ (values >> np.uint64(27))) * _MIX[1]
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= _MIX[0]
+    values ^= values >> np.uint64(27)
+    values *= _MIX[1]
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
