@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdrlake.llm.text import map_batches, mixed, utf8
+from cdrlake.llm.text import map_batches, utf8
 from cdrlake.sources.staging import stored
 
 #: Symbols that are handled at a time: short texts together, long ones in segments.
@@ -45,10 +45,14 @@ Symbols = Callable[[], Callable[[bytes], np.ndarray]]
 
 def joined_names(*parts: np.ndarray) -> np.ndarray:
     """One name for stretches that stand at given distances, from their names."""
-    total = parts[0]
+    total = parts[0] * _FACTOR
     for part in parts[1:]:
-        total = total * _FACTOR + part
-    return mixed(total)
+        total += part
+        total *= _FACTOR
+    total ^= total >> np.uint64(32)
+    total *= _FACTOR
+    total ^= total >> np.uint64(29)
+    return total
 
 
 def stretch_names(symbols: np.ndarray, length: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -104,9 +108,10 @@ def sampled_rows(symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[
     at = (lowest & _PLACE).astype(np.int32)
     band_width = -(-width // BANDS)
     band = (at - np.arange(n, dtype=np.int32)) // np.int32(band_width)
-    cuts = np.flatnonzero((at[1:] != at[:-1]) | (band[1:] != band[:-1])) + 1
     closes = starts[1:] - length + 1
-    first = np.unique(np.concatenate([cuts, starts[:-1], closes[:-1]]))
+    opens = np.append(True, (at[1:] != at[:-1]) | (band[1:] != band[:-1]))
+    opens[starts[:-1]] = opens[closes[:-1]] = True
+    first = np.flatnonzero(opens)
     end = np.append(first[1:], n)
     piece = np.searchsorted(starts, first, "right") - 1
     inside = first < closes[piece]
