@@ -207,19 +207,22 @@ def repeated_stretches(documents: DataFrame, symbols: Symbols, length: int, spar
     """
     place = F.struct("doc_id", "part", "first")
     rows = _sampled(documents, symbols, length)
-    again = rows.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
-    rows = stored(rows.join(again, "name"), "sampled-rows")
+    # The sides that rows meet are stored first, so that Spark can split a hot name's rows over several tasks.
+    again = stored(rows.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name"), "repeated-names")
+    rows = stored(rows.join(again.hint("shuffle_hash"), "name"), "sampled-rows")
     groups = rows.groupBy("name", "around").agg(F.min(place).alias("low"), F.max(place).alias("high"))
     mixed_names = groups.groupBy("name").agg(F.min("around").alias("a"), F.max("around").alias("b")).where("a != b").select(
         "name", F.lit(True).alias("open"))
-    known = stored(rows.join(groups.join(mixed_names, "name", "left"), ["name", "around"]).select(
+    groups = stored(groups.join(mixed_names, "name", "left"), "row-groups")
+    known = stored(rows.join(groups, ["name", "around"]).select(
         "doc_id", "part", "first", "count", (place == F.col("low")).alias("is_first"),
         (F.col("low") != F.col("high")).alias("repeated"), F.coalesce("open", F.lit(False)).alias("open")), "known-rows")
     whole = known.where(~F.col("is_first") if spare_first else F.col("repeated")).select(
         "doc_id", "part", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + length).alias("end"))
     # One row of each group stands for it where single windows are compared.
     windows = stored(_single_windows(documents, known.where("is_first and open"), symbols, length), "windows")
-    shared = windows.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high")
+    shared = stored(windows.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high"),
+                    "repeated-windows")
     single = windows.join(shared, "name").where((place != F.col("low")) if spare_first else F.lit(True)).select(
         "doc_id", "part", F.col("first").alias("start"), (F.col("first") + length).alias("end"))
     return whole.union(single).groupBy("doc_id", "part").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
