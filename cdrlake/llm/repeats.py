@@ -55,14 +55,14 @@ def joined_names(*parts: np.ndarray) -> np.ndarray:
     return total
 
 
-def stretch_names(symbols: np.ndarray, length: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The greatest power of three up to ``length``, the names of all such stretches, and of those a third as long."""
-    size, names, shorter = 1, symbols, symbols
+def stretch_names(symbols: np.ndarray, length: int) -> tuple[int, list[np.ndarray]]:
+    """The greatest power of three up to ``length``, and the names of all such stretches and of those 3, 9, ... times shorter."""
+    size, names = 1, [symbols]
     while 3 * size <= length:
-        n = len(names) - 2 * size
-        shorter, names = names, joined_names(names[:n], names[size:size + n], names[2 * size:])
+        n = len(names[0]) - 2 * size
+        names.insert(0, joined_names(names[0][:n], names[0][size:size + n], names[0][2 * size:]))
         size *= 3
-    return size, names, shorter
+    return size, names
 
 
 def window_names(names: np.ndarray, size: int, length: int) -> np.ndarray:
@@ -96,10 +96,12 @@ def sampled_rows(symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[
     Each row stands for neighbouring windows whose sample is one and lies in the
     same band of them; together the rows hold each window of a piece once.
     """
-    size, names, shorter = stretch_names(symbols, length)
-    third = max(size // 3, 1)
-    n, width = len(symbols) - length + 1, length - third + 1
-    lowest = (shorter & ~_PLACE) | np.arange(len(shorter), dtype=np.uint64)
+    size, (names, *smaller) = stretch_names(symbols, length)
+    thirds, third = (smaller or [names])[0], max(size // 3, 1)
+    samples = ([names] + smaller)[:3][-1]
+    n = len(symbols) - length + 1
+    width = len(samples) - n + 1
+    lowest = (samples & ~_PLACE) | np.arange(len(samples), dtype=np.uint64)
     reach = 1
     while 2 * reach <= width:
         lowest = np.minimum(lowest[:-reach], lowest[reach:])
@@ -123,7 +125,7 @@ def sampled_rows(symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[
     # What every window with its sample in this band holds, whichever of them the row has.
     begin = at - band * band_width
     close = at - np.minimum((band + 1) * band_width, width) + 1 + length - third
-    common = joined_names(shorter[begin], shorter[(begin + close) // 2], shorter[close], band.astype(np.uint64))
+    common = joined_names(thirds[begin], thirds[(begin + close) // 2], thirds[close], band.astype(np.uint64))
     return piece, first, end - first, common, around
 
 
@@ -175,7 +177,7 @@ def _single_windows(documents: DataFrame, rows: DataFrame, symbols: Symbols, len
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         made = []
         for rows, places, starts, joined in blocks(stretches(batch)):
-            size, names, _ = stretch_names(joined, length)
+            size, (names, *_) = stretch_names(joined, length)
             counts = np.diff(starts) - length + 1
             piece = np.repeat(np.arange(len(counts)), counts)
             within = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -221,7 +223,8 @@ def repeated_stretches(documents: DataFrame, symbols: Symbols, length: int, spar
         "doc_id", "part", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + length).alias("end"))
     # One row of each group stands for it where single windows are compared.
     windows = stored(_single_windows(documents, known.where("is_first and open"), symbols, length), "windows")
-    shared = stored(windows.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high"),
+    first_place = [F.min(place).alias("low")] if spare_first else []
+    shared = stored(windows.groupBy("name").agg(F.count(F.lit(1)).alias("times"), *first_place).where("times > 1").drop("times"),
                     "repeated-windows")
     single = windows.join(shared, "name").where((place != F.col("low")) if spare_first else F.lit(True)).select(
         "doc_id", "part", F.col("first").alias("start"), (F.col("first") + length).alias("end"))
