@@ -70,12 +70,13 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def value_owners(candidates: DataFrame) -> DataFrame:
-    """Each base value with the numbers of distinct owners and repositories that hold it."""
-    held = (candidates.where(F.size("base") > 0)
-            .select("owner", "repository", F.explode("base.value").alias("value")).distinct())
+    """Each base value with the numbers of distinct owners and repositories that hold it, bare places included."""
+    held = (candidates.where((F.size("base") > 0) | (F.size("loose") > 0))
+            .select("owner", "repository", F.explode(F.concat("base.value", "loose.value")).alias("value")).distinct())
     count = lambda column: (held.select("value", column).distinct().groupBy("value")
                             .agg(F.count(column).alias(f"{column}_count")))
-    return count("owner").join(count("repository"), "value")
+    marked = candidates.where(F.size("base") > 0).select(F.explode("base.value").alias("value")).distinct()
+    return marked.join(count("owner"), "value").join(count("repository"), "value")
 
 
 def scan_secrets(documents: DataFrame, owner: str = "source", repository: str = "source",

@@ -130,6 +130,15 @@ def test_copied_examples_stay_and_live_secrets_are_masked(spark):
     assert {r.doc_id: r.text for r in masked.collect()} == {i: t for i, t, _ in rows[:6]} | {9: "my [REDACTED] ok"}
 
 
+def test_bare_places_count_as_owners(spark):
+    """The credentials here are made up for the test."""
+    rows = [(i, "see example99example here", f"s{i}") for i in range(6)] + [(9, "password=example99example", "s1")]
+    rows += [(20, "password=hunter2hunter2", "s1"), (21, "or hunter2hunter2 alone", "s2")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.n_live for r in secret_scan.secret_spans(documents).collect()} == {
+        i: int(i >= 20) for i, _, _ in rows}
+
+
 def test_shards(spark, texts):
     rows, documents = texts
     many = documents.union(spark.createDataFrame([(7, "same", "x")] * 50 + [(None, None, "x")] * 2, documents.schema))
