@@ -4,6 +4,8 @@ Numbers, units after numbers and names become typed placeholders.  Windows of
 the resulting templates are looked up among those of the benchmark, and a match
 counts only if the values of its placeholders can be exchanged one for one: the
 same value in the question always stands for the same value in the document.
+Windows of the literal words are looked up too: which words are names depends on
+the text around them, and a short question may have little but placeholders.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cdrlake.llm.text import CACHED_WORDS, map_batches, shingles
 
-#: Words in a window, and how many of them must not be placeholders.
+#: Words in a window, and how many of them must not be placeholders if any is.
 WINDOW, LEAST_FIXED = 10, 5
 
 #: Benchmark windows that are sent to every task to sort out documents early.
@@ -52,8 +54,8 @@ class _Tokens(dict):
         return value
 
 
-def template(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Hashes of a text's words with placeholders, which of them are such, and the words.
+def template(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Hashes of a text's words, the same with placeholders, which of them are such, and the words.
 
     A name is a capitalised word inside a sentence, and the same word elsewhere
     in the text.  Case and punctuation around words don't count.
@@ -72,40 +74,51 @@ def template(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, list[s
     unit = flags & _UNIT > 0
     unit[1:] &= number[:-1]
     unit[:1] = False
+    literal = coded
     for which, kind in ((name, "name"), (unit, "unit"), (number, "number")):
         coded = np.where(which, _SLOTS[kind], coded)
-    return coded, name | unit | number, [words[i] for i in kept]
+    return literal, coded, name | unit | number, [words[i] for i in kept]
 
 
-def template_windows(texts: DataFrame, key: str, sizes: Iterable[int] = (WINDOW,),
+def template_windows(texts: DataFrame, key: str, sizes: Iterable[int] = (),
                      known: np.ndarray | None = None) -> DataFrame:
-    """Template windows of each text: ``key``, ``size``, ``window`` and the values in its ``slots``.
+    """Windows of each text: ``key``, ``size``, ``window``, the values in its ``slots`` and ``literal``.
 
-    A window has at least ``LEAST_FIXED`` words that aren't placeholders.  With
-    ``known``, sorted hashes, only these windows are returned.
+    Each window is returned with its literal words and no slots, and with
+    placeholders if it has any and at least ``LEAST_FIXED`` other words;
+    ``literal`` is the same for both.  Without ``sizes``, windows have ``WINDOW``
+    words, and a shorter text is one window.  With ``known``, sorted hashes, only
+    these windows are returned.
     """
     sizes = sorted(set(sizes))
-    schema = f"{key} {texts.schema[key].dataType.simpleString()}, size int, window long, slots array<string>"
+    schema = (f"{key} {texts.schema[key].dataType.simpleString()}, size int, window long, slots array<string>, "
+              "literal long")
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, rows, made = _Tokens(), [], ([], [], [])
+        tokens, rows, made = _Tokens(), [], ([], [], [], [])
         for row, text in enumerate(batch.column("text").to_pylist()):
-            coded, slot, words = template(text, tokens)
+            words_only, coded, slot, words = template(text, tokens)
             filled = np.concatenate([[0], np.cumsum(slot)])
-            for size in sizes:
-                found = shingles(coded, size)
-                good = size - (filled[size:] - filled[:-size])[:len(found)] >= LEAST_FIXED
-                if known is not None and len(known):
-                    good &= known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
-                for at in np.flatnonzero(good):
-                    rows.append(row)
-                    made[0].append(size)
-                    made[1].append(found[at].view(np.int64))
-                    made[2].append([words[i].strip(_AROUND).lower() for i in range(at, at + size) if slot[i]])
+            for size in sizes or [min(WINDOW, len(words))]:
+                if not 0 < size <= len(words):
+                    continue
+                literal = shingles(words_only, size)
+                slots = filled[size:] - filled[:-size]
+                for found, good in ((literal, np.ones(len(literal), bool)),
+                                    (shingles(coded, size), (slots > 0) & (size - slots >= LEAST_FIXED))):
+                    if known is not None and len(known):
+                        good &= known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
+                    for at in np.flatnonzero(good):
+                        rows.append(row)
+                        made[0].append(size)
+                        made[1].append(found[at].view(np.int64))
+                        made[2].append([] if found is literal else
+                                       [words[i].strip(_AROUND).lower() for i in range(at, at + size) if slot[i]])
+                        made[3].append(literal[at].view(np.int64))
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(made[0], pa.int32()),
-             pa.array(made[1], pa.int64()), pa.array(made[2], pa.list_(pa.string()))],
-            [key, "size", "window", "slots"])
+             pa.array(made[1], pa.int64()), pa.array(made[2], pa.list_(pa.string())), pa.array(made[3], pa.int64())],
+            [key, "size", "window", "slots", "literal"])
 
     return (texts.where(F.col("text").isNotNull()).select(key, "text").mapInArrow(map_batches(windows), schema))
 
@@ -113,30 +126,27 @@ def template_windows(texts: DataFrame, key: str, sizes: Iterable[int] = (WINDOW,
 def find_leaks(documents: DataFrame, benchmark: DataFrame, sent_windows: int = SENT_WINDOWS) -> DataFrame:
     """text_key (a digest of the text), item_id and windows: how many of an item's windows a text holds.
 
-    Items shorter than a window are looked up whole, down to ``LEAST_FIXED``
-    words.  Of items with equal windows the least item_id is named.  Missing
-    texts and items hold nothing.
+    Items shorter than a window are looked up whole.  Of items with equal windows
+    the least item_id is named.  Missing texts and items hold nothing.
     """
-    sizes = [WINDOW, *range(LEAST_FIXED, WINDOW)]
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-    own = template_windows(items, "item_id", sizes)
-    # Of the short windows, only those of items without a long one count.
-    longest = own.groupBy("item_id").agg(F.max("size").alias("size"))
-    wanted = (own.join(longest, ["item_id", "size"]).groupBy("size", "window", "slots")
+    wanted = (template_windows(items, "item_id").groupBy("size", "window", "slots", "literal")
               .agg(F.min("item_id").alias("item_id")))
     some = wanted.select("size", "window").distinct().limit(sent_windows + 1).toPandas()
     if some.empty:
         sizes, known = [WINDOW], np.array([0], np.uint64)
+    elif len(some) <= sent_windows:
+        sizes, known = some["size"].unique().tolist(), np.sort(some["window"].to_numpy().view(np.uint64))
     else:
-        sizes = some["size"].unique().tolist() if len(some) <= sent_windows else sizes
-        known = np.sort(some["window"].to_numpy().view(np.uint64)) if len(some) <= sent_windows else None
+        sizes, known = [row["size"] for row in wanted.select("size").distinct().collect()], None  # at most WINDOW rows
     keyed = documents.select(F.md5(F.col("text").cast("binary")).alias("text_key"), "text")
-    found = template_windows(keyed, "text_key", sizes, known).withColumnRenamed("slots", "values").distinct()
+    found = (template_windows(keyed, "text_key", sizes, known).drop("literal")
+             .withColumnRenamed("slots", "values").distinct())
     pairs = F.size(F.array_distinct(F.arrays_zip("slots", "values")))
     matched = found.join(wanted, ["size", "window"]).where(
         (F.size("slots") == F.size("values")) & (pairs == F.size(F.array_distinct("slots")))
         & (pairs == F.size(F.array_distinct("values"))))
-    return matched.groupBy("text_key", "item_id").agg(F.count_distinct("window").alias("windows"))
+    return matched.groupBy("text_key", "item_id").agg(F.count_distinct("literal").alias("windows"))
 
 
 def leaked_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

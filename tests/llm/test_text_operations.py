@@ -174,6 +174,18 @@ def test_benchmark_questions_with_other_values(spark):
     assert 4 in {r.doc_id for r in decontamination.without_leaks(documents, items).collect()}
 
 
+def test_exact_copies_match_whatever_surrounds_them(spark):
+    """Made-up questions; a title makes 'How' look like a name, and the second question is short."""
+    questions = ["How many apples are left in the old basket?", "What is 17 times 23?"]
+    rows = [(1, "We read the book How Things Work. " + questions[0]), (2, "Now: " + questions[1] + " Tell me."),
+            (3, "What is 18 times 23?")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(questions, 1)), "item_id long, text string")
+    for sent in (decontamination.SENT_WINDOWS, 0):
+        got = {(r.text_key, r.item_id, r.windows) for r in decontamination.find_leaks(documents, items, sent).collect()}
+        assert got == {(hashlib.md5(t.encode()).hexdigest(), i, 1) for i, t in rows[:2]}
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     documents, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality_classifier.quality_scores(documents, labels).where("held_out").join(labels, "doc_id").toPandas()
