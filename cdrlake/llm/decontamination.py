@@ -126,12 +126,11 @@ def template_windows(texts: DataFrame, key: str, sizes: Iterable[int] = (),
 def find_leaks(documents: DataFrame, benchmark: DataFrame, sent_windows: int = SENT_WINDOWS) -> DataFrame:
     """text_key (a digest of the text), item_id and windows: how many of an item's windows a text holds.
 
-    Items shorter than a window are looked up whole.  Of items with equal windows
-    the least item_id is named.  Missing texts and items hold nothing.
+    Items shorter than a window are looked up whole.  A window that several
+    items have counts for each of them.  Missing texts and items hold nothing.
     """
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-    wanted = (template_windows(items, "item_id").groupBy("size", "window", "slots", "literal")
-              .agg(F.min("item_id").alias("item_id")))
+    wanted = template_windows(items, "item_id").distinct()
     some = wanted.select("size", "window").distinct().limit(sent_windows + 1).toPandas()
     if some.empty:
         sizes, known = [WINDOW], np.array([0], np.uint64)
@@ -150,13 +149,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sent_windows: int = S
 
 
 def leaked_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold a benchmark item: doc_id, the item most of whose windows they hold, and how many."""
-    best = find_leaks(documents, benchmark).groupBy("text_key").agg(
-        F.max(F.struct("windows", (-F.col("item_id")).alias("less"))).alias("best"))
+    """One row for each document and benchmark item it holds: doc_id, item_id and how many of the item's windows."""
     return (documents.where(F.col("text").isNotNull())
             .select("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"))
-            .join(best, "text_key")
-            .select("doc_id", (-F.col("best.less")).alias("item_id"), F.col("best.windows").alias("windows")))
+            .join(find_leaks(documents, benchmark), "text_key")
+            .select("doc_id", "item_id", "windows"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that hold a benchmark item, and which."""
+    """Documents that hold benchmark items, with a row for each item."""
     return leaked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 

@@ -186,6 +186,15 @@ def test_exact_copies_match_whatever_surrounds_them(spark):
         assert got == {(hashlib.md5(t.encode()).hexdigest(), i, 1) for i, t in rows[:2]}
 
 
+def test_every_item_of_a_document_is_named(spark):
+    """Made-up questions, two of them equal."""
+    questions = ["Which river runs past the old mill?", "Who painted the red door?", "Who painted the red door?"]
+    documents = spark.createDataFrame([(1, "\n".join(questions[:2])), (2, questions[1])], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(questions, 1)), "item_id long, text string")
+    got = decontamination.leaked_documents(documents, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3)]
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     documents, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality_classifier.quality_scores(documents, labels).where("held_out").join(labels, "doc_id").toPandas()
