@@ -2,11 +2,12 @@
 
 Each document's set of shingles gets a signature of 32 short minhash symbols.
 Two sets with a Jaccard similarity of 0.85 differ in about 5 symbols, and in
-more than 15 about three times in a million.  The signature is cut into eight
-chunks of four symbols; if two signatures differ in at most 15 symbols, then in
-some chunk they differ in one at most.  So every chunk is looked up under each
-choice of one symbol to ignore, which finds all such pairs.  Links are then
-confirmed on the full sets.
+more than 15 about three times in a million; for other similarities the distance
+with that chance is computed.  The signature is cut into eight chunks of four
+symbols, and every chunk is looked up under each choice of one symbol to ignore.
+That finds all pairs that differ in at most one symbol of some chunk: all those
+with at most 15 differing symbols, and all but about one in a million of the
+pairs with a similarity of 0.8.  Links are then confirmed on the full sets.
 
 Groups of copies never become all their pairs.  Documents with equal sets are
 one node.  In each bucket all nodes are first compared with two of them.  After
@@ -19,6 +20,7 @@ most pairs that are no links.
 from __future__ import annotations
 
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,14 @@ from cdrlake.sources.staging import stored
 
 SHINGLE_WORDS = 5
 
-#: A link: 100 * shared shingles >= LEAST_PERCENT * all shingles of the two.
-LEAST_PERCENT = 85
+#: A link: 100 * shared shingles >= least_percent * all shingles of the two.  For groups, and for what stays in a corpus.
+GROUP_PERCENT, CORPUS_PERCENT = 85, 80
 
-#: Signature: CHUNKS numbers of four 14-bit symbols, each in 16 bits; pairs that differ in more than MOST_DIFFERENT aren't looked for.
-CHUNKS, MOST_DIFFERENT = 8, 15
+#: Signature: CHUNKS numbers of four 14-bit symbols, each in 16 bits.
+CHUNKS = 8
+
+#: Chance that the signatures of a link differ in more symbols than are looked for.
+MISSED = 4e-6
 
 #: Parts of a set by hash, and bits in the checksum of each part.
 PARTS, PART_BITS = 512, 3
@@ -75,6 +80,13 @@ def part_sums(found: np.ndarray) -> np.ndarray:
     return np.packbits((sums >> np.arange(PART_BITS, dtype=np.uint8)[:, None]) & 1, axis=1).reshape(-1).view(np.int64)
 
 
+def most_different(least_percent: int) -> int:
+    """The least number of symbols in which a link's signatures differ more with a chance of at most ``MISSED``."""
+    lanes, apart = 4 * CHUNKS, 1 - least_percent / 100
+    beyond = lambda most: sum(comb(lanes, k) * apart ** k * (1 - apart) ** (lanes - k) for k in range(most + 1, lanes + 1))
+    return next(most for most in range(lanes + 1) if beyond(most) <= MISSED)
+
+
 def document_signatures(documents: DataFrame) -> DataFrame:
     """doc_id, text_key, n_shingles, node (a digest of the set; missing if empty) the signature's chunks and the checksums."""
     names = [*_CHUNK_NAMES, *_SUM_NAMES]
@@ -131,7 +143,7 @@ def _differing(a: str, b: str) -> Column:
     return reduce(Column.__add__, (_lanes_apart(a, b, name) for name in _CHUNK_NAMES))
 
 
-def _can_link(a: str, b: str) -> Column:
+def _can_link(a: str, b: str, least_percent: int) -> Column:
     """False for pairs beyond the signature distance, and for pairs that differ in too many shingles.
 
     Each part whose checksums differ holds at least one shingle of only one set.
@@ -140,11 +152,11 @@ def _can_link(a: str, b: str) -> Column:
     for i in range(PARTS // 64):
         apart += F.bit_count(reduce(Column.bitwiseOR, (
             F.col(f"{a}.s{bit}_{i}").bitwiseXOR(F.col(f"{b}.s{bit}_{i}")) for bit in range(PART_BITS))))
-    return (_differing(a, b) <= MOST_DIFFERENT) & (
-        (100 + LEAST_PERCENT) * apart <= (100 - LEAST_PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size")))
+    return (_differing(a, b) <= most_different(least_percent)) & (
+        (100 + least_percent) * apart <= (100 - least_percent) * (F.col(f"{a}.size") + F.col(f"{b}.size")))
 
 
-def _links(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, least_percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that are links by their full sets."""
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = WordHashes()
@@ -159,13 +171,13 @@ def _links(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFram
     side = lambda name: full.select(F.col("node").alias(name), F.col("found").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(
-        100 * shared >= LEAST_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "confirmed")
+        100 * shared >= least_percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "confirmed")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, least_percent: int = GROUP_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id, kept and text_key (a digest of the text) for each document.
 
-    Documents are linked by ``LEAST_PERCENT``; component_id is the least doc_id
+    Documents are linked from a similarity of ``least_percent``; component_id is the least doc_id
     that a document reaches over links, itself included, and ``kept`` tells
     whether it is the document's own.  A document without words is linked with
     nothing.  Documents with a missing doc_id take part; a group of only such
@@ -183,9 +195,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     pairs = buckets.select("node", F.explode(F.array("head", "tail")).alias("end")).where("node != end").select(
         F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
     near = (pairs.join(signs.alias("x"), F.col("a") == F.col("x.node")).join(signs.alias("y"), F.col("b") == F.col("y.node"))
-            .where(_can_link("x", "y")).select("a", "b"))
+            .where(_can_link("x", "y", least_percent)).select("a", "b"))
     tried = stored(near, "pairs")
-    links = _links(tried, documents, nodes)
+    links = _links(tried, documents, nodes, least_percent)
     groups = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "groups")
 
     # What is left: pairs of nodes in one bucket but not in one group, of which one is outside the head's group.
@@ -196,11 +208,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     open_keys = placed.where("own != main").select("key").distinct()
     others = stored(placed.join(open_keys, "key", "left_semi").join(signs, "node"), "others")
     rest = (others.where("own != main").alias("x").join(
-                others.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.own") != F.col("y.own")) & _can_link("x", "y")
+                others.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.own") != F.col("y.own")) & _can_link("x", "y", least_percent)
                 & _meets_here_first("x", "y") & ((F.col("x.node") < F.col("y.node")) | (F.col("y.own") == F.col("y.main"))))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
-    more = _links(stored(rest, "pairs"), documents, nodes)
+    more = _links(stored(rest, "pairs"), documents, nodes, least_percent)
     joined = connected_components(groups.select(F.col("node").alias("src"), F.col("label").alias("dst")).union(more))
 
     labelled = nodes.join(joined, "node", "left").select("node", "first_id", F.coalesce("label", "node").alias("label"))
@@ -212,12 +224,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key")
 
 
-def one_of_each_group(documents: DataFrame) -> DataFrame:
+def one_of_each_group(documents: DataFrame, least_percent: int = CORPUS_PERCENT) -> DataFrame:
     """The document of least doc_id of each group, and those that are linked with nothing.
 
     Of rows with the same doc_id and text one stays.
     """
-    kept = near_duplicate_groups(documents).where("kept").select(
+    kept = near_duplicate_groups(documents, least_percent).where("kept").select(
         F.col("doc_id").alias("__id"), F.col("text_key").alias("__kept")).distinct()
     keyed = documents.withColumn("__key", F.unhex(F.md5(utf8())))
     return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__kept")), "left_semi")

@@ -62,6 +62,16 @@ def test_near_duplicate_groups(texts):
         (i, len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_corpus_keeps_one_of_looser_copies(spark):
+    """The two made-up texts share 92 of 111 shingles, a similarity of 0.83."""
+    words = [f"w{i}" for i in range(105)]
+    changed = [*words[:30], "x", *words[31:70], "y", *words[71:]]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in near_duplicates.one_of_each_group(documents).collect()] == [1]
+    assert near_duplicates.near_duplicate_groups(documents).where("kept").count() == 2
+    assert (near_duplicates.most_different(85), near_duplicates.most_different(80) > 15) == (15, True)
+
+
 def test_earlier_bytes_go(texts):
     rows, documents = texts
     seen, want = set(), {}
