@@ -25,8 +25,10 @@ FOREST_ROWS = 10_000
 #: Steps between the scores 0 and 1 at which a threshold may lie.
 THRESHOLD_STEPS = 1_000
 
-#: Statistics the forest looks at: how a text is set, not its length, language or the numbers in it.
-FOREST_STATISTICS = ("symbols", "upper", "shouts", "bars", "doubled_words", "marked_words", "worst_line")
+#: Statistics the forest looks at: the counts of the rules as shares of the text, and how a text is set.
+#: Its length, its language and the numbers in it don't count.
+FOREST_STATISTICS = ("mean_word", "symbols", "dup_lines", "repeat_words", "distinct_words",
+                     "upper", "shouts", "bars", "doubled_words", "marked_words", "worst_line")
 _USED = [STATISTICS.index(name) for name in FOREST_STATISTICS]
 
 

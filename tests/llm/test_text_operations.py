@@ -214,6 +214,21 @@ def test_quality_on_held_out_labels(spark, sf01):
     assert (passed["kept"] == (passed["quality"] == 1)).mean() > 0.95
 
 
+def test_menus_and_overlong_words_are_anomalies(spark):
+    """Made-up pages: ordinary ones, ones of repeated short lines between changing ones, and ones of very long words."""
+    rng = random.Random(4)
+    word = lambda low, high: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(low, high)))
+    lines = lambda low, high: "\n".join(" ".join(word(low, high) for _ in range(8)) for _ in range(12))
+    menu = lambda: "\n".join(f"{word(3, 8)} {word(3, 8)}\nreply\nshare" for _ in range(30))
+    texts = [lines(3, 8) for _ in range(300)] + [menu() for _ in range(4)] + [lines(25, 40) for _ in range(4)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in [*range(100), 300, 301, 304, 305]], "doc_id long, quality int")
+    judged = quality_rules.judge_documents(documents, quality_rules.fit_rules(documents, labels)).toPandas()
+    assert not judged["base_failed"].any()
+    assert not judged[judged["doc_id"] >= 300]["kept"].any()
+    assert judged[judged["doc_id"] < 300]["kept"].mean() > 0.95
+
+
 def test_empty_tables(spark, nothing):
     definition = tokenizer_definition()
     for result in (near_duplicates.near_duplicate_groups(nothing), suffix_dedup.remove_earlier_bytes(nothing),
