@@ -1,10 +1,8 @@
 """Remove every stretch of bytes that the corpus held before.
 
-Suffixes are compared at sampled places only: a cover such that any two equal
-stretches have a sampled place at the same distance from their starts.  Each
-place carries a triple of names, made from triples of shorter names down to
-single bytes.  Equal triples stand together after the shuffle, and the suffixes
-between samples follow from them.
+Equal windows of bytes are found by grouping hashes of stretches sampled from
+them, as ``cdrlake.llm.repeats`` describes.  There is no suffix array: no
+suffixes are sorted, and no neighbours in such an order are compared.
 """
 
 from __future__ import annotations
