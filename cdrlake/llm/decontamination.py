@@ -102,12 +102,17 @@ def template_windows(texts: DataFrame, key: str, sizes: Iterable[int] = (),
             for size in sizes or [min(WINDOW, len(words))]:
                 if not 0 < size <= len(words):
                     continue
-                literal = shingles(words_only, size)
+                # Both kinds at once; windows across the seam are left out.
+                both = shingles(np.concatenate([words_only, coded]), size)
+                wanted = np.ones(len(both), bool)
+                if known is not None and len(known):
+                    wanted = known[np.minimum(np.searchsorted(known, both), len(known) - 1)] == both
+                    if not wanted.any():
+                        continue
+                literal = both[:len(words) - size + 1]
                 slots = filled[size:] - filled[:-size]
-                for found, good in ((literal, np.ones(len(literal), bool)),
-                                    (shingles(coded, size), (slots > 0) & (size - slots >= LEAST_FIXED))):
-                    if known is not None and len(known):
-                        good &= known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
+                for found, good in ((literal, wanted[:len(literal)]),
+                                    (both[len(words):], wanted[len(words):] & (slots > 0) & (size - slots >= LEAST_FIXED))):
                     for at in np.flatnonzero(good):
                         rows.append(row)
                         made[0].append(size)
