@@ -18,6 +18,7 @@ from cdrlake.llm.near_duplicates import near_duplicate_groups
 from cdrlake.llm.quality_classifier import quality_scores
 from cdrlake.llm.quality_rules import fit_rules, judge_documents
 from cdrlake.llm.secret_scan import secret_spans
+from cdrlake.llm.sentence_pieces import piece_digests
 from cdrlake.llm.sharding import shard_documents
 from cdrlake.llm.substring_dedup import remove_repeated_passages
 from cdrlake.llm.suffix_dedup import remove_earlier_bytes
@@ -76,6 +77,12 @@ def tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(read_table(spark, folder, "documents"), tokenizer_definition())
 
 
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksums of each document's sentence pieces, under the model in TOKENIZER_DIR."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return piece_digests(read_table(spark, folder, "documents"), model)
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each text and whether the quality rules keep it."""
     documents = read_table(spark, folder, "documents")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct words whose hashes one Python worker keeps at a time.
@@ -68,3 +68,23 @@ def map_batches(function: Callable[[pa.RecordBatch], pa.RecordBatch | None]):
             if made is not None and made.num_rows:
                 yield made
     return run
+
+
+def with_text_columns(documents: DataFrame, added: dict[str, str],
+                      start: Callable[[], Callable[[list[str]], list[pa.Array]]]) -> DataFrame:
+    """``documents`` with columns made from ``text``, which replace those of the same names.
+
+    ``start`` runs once in each task and gives the function that turns many texts
+    into the columns of ``added`` (name to type).  A missing text is empty.
+    """
+    kept = documents.drop(*added)
+    rows = kept.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    schema = rows.select("row", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = None
+        for batch in batches:
+            function = function or start()
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *function(batch.column("text").to_pylist())], schema.names)
+
+    return rows.mapInArrow(run, schema).select("row.*", *added)
