@@ -72,6 +72,18 @@ def test_rerun_replaces(spark, scratch_dir):
     assert spark.read.parquet(res.cdr_path).count() == 3
 
 
+def test_empty_rerun_leaves_no_calls_of_the_earlier_run(spark, scratch_dir):
+    d = dt.datetime
+    for text_layout in (False, True):
+        run = lambda starts: extract.extract_job(spark, _calls(spark, starts), _customers(spark), scratch_dir, "incremental",
+                                                 d(2024, 1, 1, 12), 1, "same", text_layout=text_layout)
+        first = run([d(2024, 1, 1, 11)] * 3)
+        assert first.cdr_count == 3 and run([]).cdr_path is None
+        assert glob.glob(os.path.join(first.cdr_path, "**", "*.parquet"), recursive=True) == []
+        with pytest.raises(report.NoSnapshotError):
+            report.report_job(spark, scratch_dir)
+
+
 def test_backfill_resumes_without_gaps(spark, scratch_dir, sf001, monkeypatch):
     from cdrlake.sources.tables import read_calls
     calls = read_calls(spark, sf001)
