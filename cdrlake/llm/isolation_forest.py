@@ -40,10 +40,10 @@ class IsolationForest:
         return 2 ** (-total / len(self.feature) / self.usual)
 
 
-def fit(values: np.ndarray, trees: int = 200, rows_per_tree: int = 256, seed: int = 7) -> IsolationForest:
-    """Grow ``trees`` trees, each on ``rows_per_tree`` random rows of ``values``."""
-    rng = np.random.default_rng(seed)
-    size = min(rows_per_tree, len(values))
+def fit(samples: list[np.ndarray], seed: int = 7) -> IsolationForest:
+    """Grow one tree on each sample of rows; all samples should have about the same size."""
+    rng, trees = np.random.default_rng(seed), len(samples)
+    size = round(sum(map(len, samples)) / trees)
     depth = max(1, int(np.ceil(np.log2(max(size, 2)))))
     inner = 2 ** depth - 1
     feature, threshold = np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf)
@@ -65,6 +65,6 @@ def fit(values: np.ndarray, trees: int = 200, rows_per_tree: int = 256, seed: in
             if len(rows):
                 grow(tree, child, level + 1, rows)
 
-    for tree in range(trees):
-        grow(tree, 0, 0, values[rng.choice(len(values), size, replace=False)])
+    for tree, sample in enumerate(samples):
+        grow(tree, 0, 0, sample)
     return IsolationForest(feature, threshold, path, depth, max(float(expected_path(size)), 1.0))

@@ -16,7 +16,7 @@ from cdrlake.llm.decontamination import leaked_documents
 from cdrlake.llm.licence_scan import licence_templates, scan_licences
 from cdrlake.llm.near_duplicates import near_duplicate_groups
 from cdrlake.llm.quality_classifier import quality_scores
-from cdrlake.llm.quality_rules import fit_rules, judge_documents
+from cdrlake.llm.quality_rules import judge_documents
 from cdrlake.llm.secret_scan import secret_spans
 from cdrlake.llm.sentence_pieces import piece_digests
 from cdrlake.llm.sharding import shard_documents
@@ -85,5 +85,4 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each text and whether the quality rules keep it."""
-    documents = read_table(spark, folder, "documents")
-    return judge_documents(documents, fit_rules(documents, read_table(spark, folder, "labels")))
+    return judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -209,11 +209,32 @@ def test_quality_on_held_out_labels(spark, sf01):
     documents, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality_classifier.quality_scores(documents, labels).where("held_out").join(labels, "doc_id").toPandas()
     assert (scored["predicted"] == scored["quality"]).mean() > 0.95
-    judged = quality_rules.judge_documents(documents, quality_rules.fit_rules(documents, labels)).join(labels, "doc_id").toPandas()
+    judged = quality_rules.judge_documents(documents, labels).join(labels, "doc_id").toPandas()
     passed = judged[~judged["base_failed"]]
     assert (passed["kept"] == (passed["quality"] == 1)).mean() > 0.95
 
 
+def test_rule_counts(texts, nothing):
+    """The four counts and the base rules, from their definitions."""
+    rows, documents = texts
+    more = [(400, "one two three\none two three\n \n" * 4), (401, "a#b $1 100% | <x>\n\x0b\n"), (402, "é ü\u00a0ö " * 12), (403, "word " * 9)]
+    rows = rows + more
+    documents = documents.select("doc_id", "text").union(documents.sparkSession.createDataFrame(more, "doc_id long, text string"))
+    want = set()
+    for i, text in rows:
+        words, text = WORD.findall(text or ""), text or ""
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        windows = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        often = Counter(windows)
+        repeats = len({j for k, w in enumerate(windows) if often[w] > 1 for j in range(k, k + 5)})
+        want.add((i, len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeats,
+                  len(words) < 10 or 100 * repeats > 20 * len(words)))
+    got = quality_rules.judge_documents(documents, nothing).collect()
+    assert len(got) == len(rows)
+    assert {(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in got} == want
+    assert all(r.kept != r.base_failed for r in got)  # without labels, no anomaly is rejected
+
+
 def test_menus_and_overlong_words_are_anomalies(spark):
     """Made-up pages: ordinary ones, ones of repeated short lines between changing ones, and ones of very long words."""
     rng = random.Random(4)
@@ -223,7 +244,7 @@ def test_menus_and_overlong_words_are_anomalies(spark):
     texts = [lines(3, 8) for _ in range(300)] + [menu() for _ in range(4)] + [lines(25, 40) for _ in range(4)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 300)) for i in [*range(100), 300, 301, 304, 305]], "doc_id long, quality int")
-    judged = quality_rules.judge_documents(documents, quality_rules.fit_rules(documents, labels)).toPandas()
+    judged = quality_rules.judge_documents(documents, labels).toPandas()
     assert not judged["base_failed"].any()
     assert not judged[judged["doc_id"] >= 300]["kept"].any()
     assert judged[judged["doc_id"] < 300]["kept"].mean() > 0.95
@@ -233,7 +254,7 @@ def test_empty_tables(spark, nothing):
     definition = tokenizer_definition()
     for result in (near_duplicates.near_duplicate_groups(nothing), suffix_dedup.remove_earlier_bytes(nothing),
                    substring_dedup.remove_repeated_passages(nothing), quality_classifier.quality_scores(nothing, nothing),
-                   quality_rules.judge_documents(nothing, quality_rules.fit_rules(nothing, nothing)),
+                   quality_rules.judge_documents(nothing, nothing),
                    secret_scan.secret_spans(nothing), sharding.shard_documents(nothing), bpe.token_digests(nothing, definition),
                    decontamination.leaked_documents(nothing, nothing),
                    licence_scan.scan_licences(nothing, licence_scan.licence_templates(spark))):
