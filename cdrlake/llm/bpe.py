@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import string
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cdrlake.llm.text import map_batches
+from cdrlake.llm.text import with_text_columns
 
 #: Distinct words whose tokens one Python worker keeps at a time.
 CACHED_WORDS = 300_000
@@ -149,6 +151,11 @@ class TextEncoder:
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.known: dict[str, bytes] = {}
+        # Most chunks are ASCII letters between signs.  They need no library call if the tokenizer parts them there.
+        # An apostrophe can start a word, and a special token begins with one of the signs left out.
+        signs = "".join(re.escape(c) for c in string.punctuation if c != "'" and c not in {t[0] for t in self.special})
+        expected = self._split("-(aB),") == ["-(", "ab", "),"]
+        self.plain = re.compile(f"([{signs}]*)([A-Za-z]+)([{signs}]*)" if expected else r"(?!)").fullmatch
 
     def _split(self, chunk: str) -> list:
         """The words of a chunk between spaces, and the ids of special tokens in it."""
@@ -162,7 +169,10 @@ class TextEncoder:
 
     def _learn(self, chunks: set[str]) -> None:
         """Find the ids of chunks between spaces, all their distinct words in one trie."""
-        parts = {chunk: self._split(chunk) for chunk in chunks}
+        parts = {}
+        for chunk in chunks:
+            plain = self.plain(chunk)
+            parts[chunk] = [word for word in (plain[1], plain[2].lower(), plain[3]) if word] if plain else self._split(chunk)
         ids = self.words.encode({word for own in parts.values() for word in own if isinstance(word, str)})
         for chunk, own in parts.items():
             flat = ids[own[0]] if len(own) == 1 and own[0] in ids else [
@@ -189,36 +199,29 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     ``definition`` is the text of a tokenizer file of the BPE kind whose words
     end in a suffix.  A missing or empty text has no tokens.
     """
-    kept = documents.drop("token_ids", "decoded")
-    return _with_tokens(kept, definition, {"token_ids": "array<int>", "decoded": "string"},
-                        lambda ids, decoded: [pa.array([np.frombuffer(x, "<i4") for x in ids], pa.list_(pa.int32())),
-                                              pa.array(decoded, pa.string())])
+    return _with_tokens(documents, definition, {"token_ids": "array<int>", "decoded": "string"}, lambda ids, decoded: [
+        pa.array([np.frombuffer(x, "<i4") for x in ids], pa.list_(pa.int32())), pa.array(decoded, pa.string())])
 
 
 def token_digests(documents: DataFrame, definition: str) -> DataFrame:
     """doc_id, n_tokens, and the checksums of the ids (four bytes each, lowest first) and of the decoded text."""
-    return _with_tokens(documents.select("doc_id", "text"), definition,
-                        {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"},
-                        lambda ids, decoded: [
-                            pa.array([len(x) // 4 for x in ids], pa.int64()),
-                            pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
-                            pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string()),
-                        ]).drop("text")
-
-
-def _with_tokens(documents: DataFrame, definition: str, added: dict[str, str], columns) -> DataFrame:
-    schema = documents.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
-    names = schema.names
+    return _with_tokens(documents.select("doc_id", "text"), definition, {
+        "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}, lambda ids, decoded: [
+            pa.array([len(x) // 4 for x in ids], pa.int64()),
+            pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
+            pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string())]).drop("text")
+
+
+def _with_tokens(documents: DataFrame, definition: str, added: dict[str, str],
+                 columns: Callable[[list[bytes], list[str]], list[pa.Array]]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    state: dict[str, TextEncoder] = {}
-
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not state:
-            state["encoder"] = TextEncoder(shared.value)
-        encoder = state["encoder"]
-        ids = encoder.encode(batch.column(batch.num_columns - 1).to_pylist())
-        made = columns(ids, [encoder.decode(x) for x in ids])
-        return pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names)
-
-    return (documents.select("*", F.coalesce(F.col("text"), F.lit("")).alias("__text"))
-            .mapInArrow(map_batches(encode), schema))
+
+    def start():
+        encoder = TextEncoder(shared.value)
+
+        def encode(texts: list[str]) -> list[pa.Array]:
+            ids = encoder.encode(texts)
+            return columns(ids, [encoder.decode(x) for x in ids])
+        return encode
+
+    return with_text_columns(documents, added, start)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cdrlake.llm.boosted_trees import BoostedTrees, fit
 from cdrlake.llm.statistics import STATISTICS, statistics_of
-from cdrlake.llm.text import WordHashes, map_batches, utf8
+from cdrlake.llm.text import WordHashes, map_batches, utf8, with_text_columns
 
 #: Labelled documents that a model is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -59,15 +59,13 @@ def score_documents(documents: DataFrame, model: BoostedTrees, column: str = "sc
     A column of this name is replaced.  Empty and missing texts get the score
     of a document without words.
     """
-    kept = documents.drop(column)
-    schema = kept.select("*", F.lit(0.0).alias(column)).schema
+    def start():
+        def score(texts: list[str]) -> list[pa.Array]:
+            _, values = statistics_of([text.encode() for text in texts], WordHashes())
+            return [pa.array(model.score(values))]
+        return score
 
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, values = statistics_of(batch.column(batch.num_columns - 1).to_pylist(), WordHashes())
-        return pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array(model.score(values))], schema.names)
-
-    return kept.select("*", utf8().alias("__utf8")).mapInArrow(map_batches(score), schema)
+    return with_text_columns(documents, {column: "double"}, start)
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, accept: float = 0.7) -> DataFrame:
@@ -80,5 +78,5 @@ def quality_scores(documents: DataFrame, labels: DataFrame, accept: float = 0.7)
 
 def good_documents(documents: DataFrame, labels: DataFrame, accept: float = 0.5) -> DataFrame:
     """The documents whose score is at least ``accept``, with their own columns."""
-    scored = score_documents(documents, fit_quality(documents, labels), "__score")
-    return scored.where(F.col("__score") >= accept).select(*documents.columns)
+    scored = score_documents(documents.select(F.struct("*").alias("document"), "text"), fit_quality(documents, labels))
+    return scored.where(F.col("score") >= accept).select("document.*")

@@ -133,21 +133,18 @@ def mask_live_secrets(documents: DataFrame, mask: str = "[REDACTED]") -> DataFra
     Overlapping spans get one mask.  ``n_chars``, if there is one, follows the new text.
     """
     live = (scan_secrets(documents).where(F.size("live") > 0).groupBy("text_key")
-            .agg(F.first("live").alias("__live")))  # equal for equal texts
+            .agg(F.first("live").alias("live")))  # equal for equal texts
 
     def step(state: Column, span: Column) -> Column:
         gap = F.when(span["start"] >= state["at"], F.concat(
             F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"]), F.lit(mask))).otherwise(F.lit(""))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["made"], gap).alias("made"))
 
-    masked = F.aggregate("__live", F.struct(F.lit(0).alias("at"), F.lit("").alias("made")), step, lambda state: F.concat(
+    masked = F.aggregate("live", F.struct(F.lit(0).alias("at"), F.lit("").alias("made")), step, lambda state: F.concat(
         state["made"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    joined = documents.withColumn("__key", F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))).join(
-        live, F.col("__key") == F.col("text_key"), "left")
-    text = F.when(F.col("__live").isNotNull(), masked).otherwise(F.col("text"))
-    changed = joined.withColumn("text", text)
+    joined = documents.select(F.struct("*").alias("document"), "text",
+                              F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_key")).join(live, "text_key", "left")
+    changed = F.col("document").withField("text", masked)
     if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        changed = changed.withColumn("n_chars", F.when(F.col("__live").isNotNull(), F.length("text")).otherwise(
-            F.col("n_chars")).cast(kind))
-    return changed.select(*documents.columns)
+        changed = changed.withField("n_chars", F.length(masked).cast(documents.schema["n_chars"].dataType))
+    return joined.select(F.when(F.col("live").isNotNull(), changed).otherwise(F.col("document")).alias("document")).select("document.*")

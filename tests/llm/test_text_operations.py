@@ -103,14 +103,18 @@ def test_repeated_passages_go(texts):
 
 def test_tokens_equal_the_tokenizers_library(spark):
     rng = random.Random(1)
-    parts = ["the", "ing", "Straße", "é", "ΑΣ", "İ", " ", "\n", " ", "'s", "12", "!!", "<|endoftext|>", "漢字", "😀", "x"]
+    parts = ["the", "ing", "Straße", "é", "ΑΣ", "İ", " ", "\n", " ", "'s", "12", "!!", "(Word),", "<|endoftext|>", "<|", "it's", "漢字", "😀", "x"]
     rows = [(i, "".join(rng.choice(parts) for _ in range(rng.randint(0, 14)))) for i in range(400)] + [(400, None)]
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS __text", "2 AS decoded", "3 AS row")
     got = {r.doc_id: r for r in bpe.encode_documents(documents, tokenizer_definition()).collect()}
+    digests = {r.doc_id: tuple(r)[1:] for r in bpe.token_digests(documents, tokenizer_definition()).collect()}
+    sha = lambda data: hashlib.sha256(data).hexdigest()
     for i, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert (got[i].token_ids, got[i].decoded) == (ids, library.decode(ids, skip_special_tokens=False))
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert (got[i].token_ids, got[i].decoded, got[i].row) == (ids, decoded, 3)
+        assert digests[i] == (len(ids), sha(np.array(ids, "<u4").tobytes()), sha(decoded.encode()))
 
 
 def test_secret_spans(spark):
@@ -140,6 +144,19 @@ def test_copied_examples_stay_and_live_secrets_are_masked(spark):
     assert {r.doc_id: r.text for r in masked.collect()} == {i: t for i, t, _ in rows[:6]} | {9: "my [REDACTED] ok"}
 
 
+def test_clashing_columns_pass_through(spark):
+    """Columns named like those that the operators use inside; the credential is made up for the test."""
+    names = ["text_key", "live", "score", "document", "base", "label", "n_chars"]
+    rows = [(1, "my password=hunter2hunter2 ok", "s1", *range(7)), (2, None, None, *range(7))]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    masked = secret_scan.mask_live_secrets(documents)
+    assert masked.columns == documents.columns
+    assert sorted(map(tuple, masked.collect())) == [(1, "my [REDACTED] ok", "s1", *range(6), 16), rows[1]]
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    kept = quality_classifier.good_documents(documents, labels, accept=0.0)
+    assert sorted(map(tuple, kept.collect())) == rows and kept.columns == documents.columns
+
+
 def test_bare_places_count_as_owners(spark):
     """The credentials here are made up for the test."""
     rows = [(i, "see example99example here", f"s{i}") for i in range(6)] + [(9, "password=example99example", "s1")]
