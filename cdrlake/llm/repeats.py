@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdrlake.llm.text import map_batches, utf8
-from cdrlake.sources.staging import stored
+from cdrlake.sources.staging import Workspace, stored
 
 #: Symbols that are handled at a time: short texts together, long ones in segments.
 SEGMENT = 1 << 15
@@ -207,25 +207,31 @@ def repeated_stretches(documents: DataFrame, symbols: Symbols, length: int, spar
 
     With ``spare_first``, the first place of each window isn't a repeat.
     """
+    with Workspace(documents.sparkSession, "repeats") as work:
+        # Of all the tables on the way, only the stretches found stay on disk.
+        return stored(_repeated(documents, symbols, length, spare_first, work.stored), "stretches")
+
+
+def _repeated(documents: DataFrame, symbols: Symbols, length: int, spare_first: bool,
+              keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     place = F.struct("doc_id", "part", "first")
     rows = _sampled(documents, symbols, length)
     # The sides that rows meet are stored first, so that Spark can split a hot name's rows over several tasks.
-    again = stored(rows.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name"), "repeated-names")
-    rows = stored(rows.join(again.hint("shuffle_hash"), "name"), "sampled-rows")
+    again = keep(rows.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name"))
+    rows = keep(rows.join(again.hint("shuffle_hash"), "name"))
     groups = rows.groupBy("name", "around").agg(F.min(place).alias("low"), F.max(place).alias("high"))
     mixed_names = groups.groupBy("name").agg(F.min("around").alias("a"), F.max("around").alias("b")).where("a != b").select(
         "name", F.lit(True).alias("open"))
-    groups = stored(groups.join(mixed_names, "name", "left"), "row-groups")
-    known = stored(rows.join(groups, ["name", "around"]).select(
+    groups = keep(groups.join(mixed_names, "name", "left"))
+    known = keep(rows.join(groups, ["name", "around"]).select(
         "doc_id", "part", "first", "count", (place == F.col("low")).alias("is_first"),
-        (F.col("low") != F.col("high")).alias("repeated"), F.coalesce("open", F.lit(False)).alias("open")), "known-rows")
+        (F.col("low") != F.col("high")).alias("repeated"), F.coalesce("open", F.lit(False)).alias("open")))
     whole = known.where(~F.col("is_first") if spare_first else F.col("repeated")).select(
         "doc_id", "part", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + length).alias("end"))
     # One row of each group stands for it where single windows are compared.
-    windows = stored(_single_windows(documents, known.where("is_first and open"), symbols, length), "windows")
+    windows = keep(_single_windows(documents, known.where("is_first and open"), symbols, length))
     first_place = [F.min(place).alias("low")] if spare_first else []
-    shared = stored(windows.groupBy("name").agg(F.count(F.lit(1)).alias("times"), *first_place).where("times > 1").drop("times"),
-                    "repeated-windows")
+    shared = keep(windows.groupBy("name").agg(F.count(F.lit(1)).alias("times"), *first_place).where("times > 1").drop("times"))
     single = windows.join(shared, "name").where((place != F.col("low")) if spare_first else F.lit(True)).select(
         "doc_id", "part", F.col("first").alias("start"), (F.col("first") + length).alias("end"))
     return whole.union(single).groupBy("doc_id", "part").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
