@@ -40,10 +40,3 @@ def labels_text(pairs: Sequence[tuple[str, Column]]) -> Column:
     if not parts:
         return F.lit("")
     return F.concat_ws(",", *parts)
-
-
-def without_label(labels, name: str) -> Column:
-    """Labels text with one label removed."""
-    pattern = r"(?:^|,)" + re.escape(name) + r"=[^,]*"
-    stripped = F.regexp_replace(_col(labels), pattern, "")
-    return F.regexp_replace(stripped, r"^,", "")

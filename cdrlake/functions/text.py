@@ -28,6 +28,6 @@ def phone_e164(c) -> Column:
     digits starting with '1' get a '+', and anything else is NULL.
     """
     raw = F.regexp_replace(_col(c), r"[ \-.()]", "")
-    return (F.when(raw.rlike(r"^\+[0-9]{8,15}$"), raw)
-            .when(raw.rlike(r"^[0-9]{10}$"), F.concat(F.lit("+1"), raw))
-            .when(raw.rlike(r"^1[0-9]{10}$"), F.concat(F.lit("+"), raw)))
+    return (F.when(raw.rlike(r"^\+[0-9]{8,15}\z"), raw)
+            .when(raw.rlike(r"^[0-9]{10}\z"), F.concat(F.lit("+1"), raw))
+            .when(raw.rlike(r"^1[0-9]{10}\z"), F.concat(F.lit("+"), raw)))

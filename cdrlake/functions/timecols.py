@@ -53,15 +53,6 @@ def from_epoch_micros(c) -> Column:
             + F.make_dt_interval(days, F.lit(0), F.lit(0), secs))
 
 
-def floor_time(c, step_seconds: float, origin: dt.datetime = EPOCH) -> Column:
-    """Cut a timestamp down to a multiple of ``step_seconds`` after ``origin``."""
-    step = int(round(step_seconds * MICROS_PER_SECOND))
-    base = int((origin - EPOCH) / dt.timedelta(microseconds=1))
-    rel = epoch_micros(c) - F.lit(base)
-    floored = F.floor(rel / F.lit(step)).cast("long") * F.lit(step) + F.lit(base)
-    return from_epoch_micros(floored)
-
-
 def hour_start(c) -> Column:
     """The clock hour holding a timestamp."""
     ts = _col(c)
@@ -69,11 +60,6 @@ def hour_start(c) -> Column:
                                 F.hour(ts), F.lit(0), F.lit(0))
 
 
-def day_start(c) -> Column:
-    """Midnight of the timestamp's date, as a timestamp."""
-    return F.to_date(_col(c)).cast("timestamp_ntz")
-
-
 def month_start(c) -> Column:
     """First day of the timestamp's month, as a date."""
     ts = _col(c)
@@ -97,5 +83,5 @@ def whole_seconds_between(later, earlier) -> Column:
 def parse_timestamp_text(c) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss[.fraction]' leniently; junk gives NULL."""
     text = F.trim(_col(c))
-    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$")
+    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z")
     return F.when(shaped, text.try_cast("timestamp_ntz"))

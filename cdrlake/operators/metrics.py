@@ -106,7 +106,7 @@ def select_series(samples: DataFrame, metric: str | Sequence[str] | None = None,
     for name, value in (equals or {}).items():
         cond = cond & (label_value("labels", name) == F.lit(value))
     for name, pattern in (matches or {}).items():
-        cond = cond & label_value("labels", name).rlike(f"^(?:{pattern})$")
+        cond = cond & label_value("labels", name).rlike(rf"^(?:{pattern})\z")
     return samples.where(cond)
 
 
@@ -155,29 +155,21 @@ def difference(left: DataFrame, right: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- rates
 
 def previous_sample(samples: DataFrame, bucket: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
-    """Add ``prev_us`` and ``prev_value``: the series' previous sample.
+    """Add ``t_us``, the time in microseconds, and ``prev_us`` and ``prev_value``: the series' previous sample.
 
-    Ordering happens inside (series, time bucket) partitions, so even a very
-    long, dense series is split across tasks; the first sample of a bucket
-    takes the last sample of the series' previous non-empty bucket from a
-    summary with one row per (series, bucket).
+    The samples of a series are gathered by time bucket, so even a very long,
+    dense series is split across tasks.  A window over these buckets brings each
+    one the last sample before it.  The samples are read once.
     """
-    s = samples.withColumn("t_us", epoch_micros("ts"))
-    s = s.withColumn("__b", F.floor(F.col("t_us") / F.lit(_micros(bucket))).cast("long"))
-    w = Window.partitionBy("metric", "labels", "__b").orderBy("t_us")
-    s = (s.withColumn("prev_us", F.lag("t_us").over(w))
-         .withColumn("prev_value", F.lag("value").over(w)))
-    last = s.groupBy("metric", "labels", "__b").agg(
-        F.max(F.struct("t_us", "value")).alias("__last"))
-    across = Window.partitionBy("metric", "labels").orderBy("__b")
-    last = last.select("metric", "labels", "__b",
-                       F.lag("__last").over(across).alias("__before"))
-    s = s.join(last, ["metric", "labels", "__b"])
-    return s.select(
-        "metric", "labels", "ts", "value", "t_us",
-        F.coalesce("prev_us", F.col("__before.t_us")).alias("prev_us"),
-        F.when(F.col("prev_us").isNotNull(), F.col("prev_value"))
-        .otherwise(F.col("__before.value")).alias("prev_value"))
+    at = epoch_micros("ts")
+    buckets = samples.groupBy("metric", "labels", F.floor(at / F.lit(_micros(bucket))).alias("bucket")).agg(
+        F.sort_array(F.collect_list(F.struct(at.alias("t_us"), "value", "ts"))).alias("own"))
+    in_order = Window.partitionBy("metric", "labels").orderBy("bucket")
+    earlier = F.concat(F.array("before"), F.slice("own", F.lit(1), F.size("own") - 1))
+    return (buckets.withColumn("before", F.lag(F.element_at("own", -1)).over(in_order))
+            .select("metric", "labels", F.explode(F.arrays_zip(F.col("own").alias("now"), earlier.alias("prev"))).alias("s"))
+            .select("metric", "labels", "s.now.ts", "s.now.value", "s.now.t_us",
+                    F.col("s.prev.t_us").alias("prev_us"), F.col("s.prev.value").alias("prev_value")))
 
 
 def _window_stats(samples: DataFrame, grid: Grid, window: dt.timedelta) -> DataFrame:

@@ -25,8 +25,3 @@ def read_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_customers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "customers")
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as one row per line, in a column ``value``."""
-    return spark.read.text(path)

@@ -68,7 +68,7 @@ def land_calls_stream(spark: SparkSession, source: StreamSource, landed: str,
               .option("checkpointLocation", checkpoint).option("path", landed)
               .partitionBy("call_date"))
     run_query(writer)
-    return spark.read.parquet(landed)
+    return spark.read.schema(stream.schema).parquet(landed)
 
 
 def overwrite_each_batch(out: str):

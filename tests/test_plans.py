@@ -58,3 +58,8 @@ def test_metric_window_reaches_the_scan(spark, sf001):
 
 def test_outliers_do_not_shuffle_calls_by_service(spark, sf001):
     assert "BroadcastHashJoin" in _plan(usage_queries.cost_outliers(spark, sf001))
+
+
+def test_rates_read_the_samples_once(spark, sf001):
+    plan = _plan(metric_queries.metric_rate(spark, sf001))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan

@@ -123,3 +123,10 @@ def test_declared_schema_is_used(spark, sf001, scratch_dir):
     out = sc.land_calls_stream(spark, source, os.path.join(scratch_dir, "l"),
                                os.path.join(scratch_dir, "c"))
     assert out.count() == read_calls(spark, sf001).count()
+
+
+def test_landing_of_an_empty_table(spark, sf001, scratch_dir):
+    calls = spark.read.parquet(f"{sf001}/cdr_records.parquet")
+    calls.limit(0).write.parquet(f"{scratch_dir}/cdr_records.parquet")
+    landed = stream_queries.cdr_stream_landing(spark, scratch_dir)
+    assert landed.count() == 0 and landed.columns == [*calls.columns, "call_date"]
