@@ -1,13 +1,15 @@
 """Find licence notices and licence texts in documents.
 
-Lines and whole texts are compared with licence templates by the Dice
-coefficient over their distinct word bigrams.  The coefficient bounds how much
-the numbers of bigrams may differ, and how many of a template's bigrams can be
-missing, so most lines are never compared.
+Runs of words, wherever lines break, are compared with licence templates by the
+Dice coefficient over their distinct word bigrams.  The coefficient bounds how
+many of a template's bigrams can be missing, so a run is only compared where one
+of a few rare bigrams stands, and only with the templates that hold it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,64 +79,69 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words, lower-cased and without punctuation.
+def pairs_of(words: Column) -> Column:
+    """Pairs of neighbouring words, in order."""
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count), lambda a, b: F.concat_ws(" ", a, b))
 
-    A text of one word has that word; a text without words has none.
-    """
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        joined = F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count),
-                            lambda a, b: F.concat_ws(" ", a, b))
-        return F.when(F.size(words) < 2, words).otherwise(F.array_distinct(joined))
 
-    # As the argument of a function, the words are split once and not at each mention.
-    return F.transform(F.array(F.filter(words_of(text), lambda w: w != "")), pairs)[0]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; as the argument of a function, the value is computed once and not at each mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def scan_licences(documents: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
     """Licences found in each document, with the best coefficient and the number of places.
 
     Returns doc_id, licence_id, dice and places, one row for each pair; a
-    document without licences has no row.  A place is a line, or a whole text of
-    several lines, whose coefficient with some template is at least ``least``;
-    it counts for the licence of its best template, the first by name among
-    equals.  Documents with one doc_id count as one; a missing text has no places.
-    ``templates`` is a list kept by hand and small enough to send to every task.
+    document without licences has no row.  A place is a run of words, as many as
+    a template has, whose coefficient with that template is at least ``least``;
+    lines and sentences don't matter.  Of runs that overlap, the best one counts,
+    the first licence by name among equals.  Documents with one doc_id count as
+    one; a missing text has no places.  ``templates`` is a list kept by hand and small
+    enough to send to every task; templates of one word are left out.
     """
-    known = (templates.select("licence_id", bigrams(F.col("text")).alias("t")).where(F.size("t") > 0)
-             .groupBy("t").agg(F.min("licence_id").alias("licence_id")))
+    split = lambda text: F.filter(words_of(text), lambda w: w != "")
+    known = (templates.select("licence_id", split(F.col("text")).alias("w")).where(F.size("w") > 1)
+             .groupBy("w").agg(F.min("licence_id").alias("licence_id")).withColumn("t", F.array_distinct(pairs_of(F.col("w")))))
     # Two sets of a and b bigrams with this coefficient share at least
-    # least / (2 - least) of either, so any place that matches a template has one
+    # least / (2 - least) of either, so any run that matches a template has one
     # of the template's first bigrams, whichever come first.  Rare ones do.
-    pairs = known.select("licence_id", "t", F.explode("t").alias("bigram"))
     common = Window.partitionBy("bigram")
     rare = Window.partitionBy("t").orderBy("uses", F.length("bigram").desc(), "bigram")
     share = least / (2 - least)
-    index = (pairs.withColumn("uses", F.count(F.lit(1)).over(common)).withColumn("nth", F.row_number().over(rare))
+    index = (known.select("licence_id", "w", "t", F.explode("t").alias("bigram"))
+             .withColumn("uses", F.count(F.lit(1)).over(common)).withColumn("nth", F.row_number().over(rare))
              .where(F.col("nth") <= F.size("t") - F.ceil(F.size("t") * share - 1e-9) + 1)
-             .select("licence_id", "t", "bigram"))
+             .select("licence_id", "t", "bigram", F.size("w").alias("length"),
+                     (F.array_position(pairs_of(F.col("w")), F.col("bigram")) - 1).cast("int").alias("offset")))
 
-    # Each first bigram's longer word: a text without any of these needs no closer look.
+    # Each first bigram's longer word: words without any of these need no closer look.
     longer = F.array_max(F.transform(F.split("bigram", " "), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
-    bounds = index.agg(F.collect_set(longer).alias("words"), F.min(F.size("t")).alias("low"),
-                       F.max(F.size("t")).alias("high"))
-    lines = F.split("text", r"\r?\n")
-    places = F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)
-    found = (documents.select("doc_id", "text")
-             .join(F.broadcast(bounds.select("words")), F.arrays_overlap(words_of(F.col("text")), "words"))
-             .select("doc_id", F.posexplode(places).alias("place", "line"))
-             .select("doc_id", "place", bigrams(F.col("line")).alias("b")))
-    # ``bounds`` is one row: the sizes that any template allows.
-    hits = (found.join(F.broadcast(bounds.select("low", "high")),
-                       F.size("b").between(F.col("low") * share - 1e-9, F.col("high") / share + 1e-9))
-            .select("doc_id", "place", "b", F.explode("b").alias("bigram")))
-    size = F.size("b")
-    compared = (hits.join(F.broadcast(index), "bigram")
-                .where(size.between(F.size("t") * share - 1e-9, F.size("t") / share + 1e-9))
-                .withColumn("dice", 2 * F.size(F.array_intersect("b", "t")) / (size + F.size("t")))
-                .where(F.col("dice") >= least))
-    best = compared.groupBy("doc_id", "place").agg(
-        F.min(F.struct((-F.col("dice")).alias("less"), "licence_id")).alias("best"))
-    return best.groupBy("doc_id", F.col("best.licence_id").alias("licence_id")).agg(
-        F.max(-F.col("best.less")).alias("dice"), F.count(F.lit(1)).alias("places"))
+    bounds = index.agg(F.collect_set(longer).alias("marks"), F.max("length").alias("step"))
+    # A block holds every run that starts in its first half.
+    blocks = lambda words: F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / F.col("step")).cast("int")),
+                                       lambda n: F.slice(words, n * F.col("step") + 1, 2 * F.col("step")))
+    # ``bounds`` is one row.
+    found = (documents.select("doc_id", "text").join(F.broadcast(bounds), F.arrays_overlap(words_of(F.col("text")), "marks"))
+             .select("doc_id", "step", "marks", F.posexplode(_once(split(F.col("text")), blocks)).alias("block", "words"))
+             .where(F.arrays_overlap("words", "marks"))
+             .select("doc_id", "step", "block", "words", F.posexplode(pairs_of(F.col("words"))).alias("at", "bigram")))
+    begin = F.col("at") - F.col("offset")
+    run = F.slice("words", F.greatest(begin, F.lit(0)) + 1, F.col("length") + F.least(begin, F.lit(0)))
+    dice = _once(F.array_distinct(pairs_of(run)), lambda b: 2 * F.size(F.array_intersect(b, F.col("t"))) / (F.size(b) + F.size("t")))
+    runs = (found.join(F.broadcast(index), "bigram").where((begin < F.col("step")) & ((begin >= 0) | (F.col("block") == 0)))
+            .select("doc_id", "licence_id", dice.alias("dice"), (F.col("block") * F.col("step") + begin).alias("start"), "length")
+            .where(F.col("dice") >= least))
+    best = runs.groupBy("doc_id", (F.col("start") + F.col("length")).alias("end")).agg(
+        F.min(F.struct((-F.col("dice")).alias("less"), "licence_id", "start")).alias("best")).select("doc_id", "end", "best.*")
+    # Runs that overlap, directly or through others, are settled together: the best one first, then those clear of it.
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.coalesce(F.col("start") >= F.max("end").over(earlier), F.lit(True)).cast("int")
+    clusters = (best.withColumn("opens", opens).withColumn("cluster", F.sum("opens").over(in_order)).groupBy("doc_id", "cluster")
+                .agg(F.sort_array(F.collect_list(F.struct("less", "licence_id", "start", "end"))).alias("runs")))
+    clear = F.aggregate("runs", F.slice("runs", 1, 0), lambda kept, r: F.when(
+        F.exists(kept, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])), kept).otherwise(F.concat(kept, F.array(r))))
+    return (clusters.select("doc_id", F.explode(clear).alias("r")).groupBy("doc_id", F.col("r.licence_id").alias("licence_id"))
+            .agg(F.max(-F.col("r.less")).alias("dice"), F.count(F.lit(1)).alias("places")))

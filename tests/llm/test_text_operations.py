@@ -186,6 +186,20 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence_id, r.dice) for r in got.collect()} == {(1, "MIT", 1.0), (5, "GPL-3.0", 1.0)}
 
 
+def test_licence_files_and_notices_inside_sentences(spark):
+    """The notice of a licence file is found wherever its lines break."""
+    passage = licence_scan.PASSAGES["MIT"].split()
+    wrapped = "\n".join(" ".join(passage[i:i + 11]) for i in range(0, len(passage), 11))
+    file = f"Copyright (c) 2020 Nobody\n\n{wrapped}\n\nThe above copyright notice and this permission notice shall be included."
+    rows = [(1, "MIT License\n\n" + file), (2, file), (4, "word " * 5000 + wrapped + " word" * 300),
+            (3, "This project is released under the MIT License, see the LICENSE file for details."),
+            (5, "Released under the MIT License. Licensed under the Apache License, Version 2.0. Released under the MIT License."),
+            (6, "Permission was granted by the city to use the hall, free of charge, to any person with a license.")]
+    got = licence_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), licence_scan.licence_templates(spark))
+    assert {(r.doc_id, r.licence_id, r.places) for r in got.collect()} == {
+        (1, "MIT", 1), (2, "MIT", 1), (3, "MIT", 1), (4, "MIT", 1), (5, "MIT", 2), (5, "Apache-2.0", 1)}
+
+
 def test_benchmark_questions_with_other_values(spark):
     """Made-up questions; the third document mixes up two names and is no copy."""
     question = "A train leaves Boston at 5 pm and goes 60 miles toward Chicago while Alice waits 3 hours there."
