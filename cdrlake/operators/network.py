@@ -21,14 +21,15 @@ def _with_region(by_cell: DataFrame, cells: DataFrame) -> DataFrame:
     return by_cell.join(cells.select("cell_id", "region"), "cell_id", "left").withColumn("region", norm_or_unknown("region"))
 
 
-def region_usage(cdr: DataFrame, attempts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Calls, customers and revenue by the region whose cell carried the call.
+def carrying_cells(attempts: DataFrame) -> DataFrame:
+    """The cell that carried each call: of several attempts with one cdr_id, the one with the greatest attempt_id counts."""
+    return (attempts.where(F.col("cdr_id").isNotNull()).groupBy("cdr_id")
+            .agg(F.max_by("cell_id", "attempt_id").alias("cell_id")))
+
 
-    Of several attempts with one cdr_id, the one with the greatest attempt_id counts.
-    """
-    carried = (attempts.where(F.col("cdr_id").isNotNull()).groupBy("cdr_id")
-               .agg(F.max_by("cell_id", "attempt_id").alias("cell_id")))
-    by_cell = (cdr.select("cdr_id", "customer_id", "cost").join(carried, "cdr_id", "left")
+def region_usage(cdr: DataFrame, attempts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Calls, customers and revenue by the region whose cell carried the call."""
+    by_cell = (cdr.select("cdr_id", "customer_id", "cost").join(carrying_cells(attempts), "cdr_id", "left")
                .groupBy("cell_id", "customer_id").agg(F.count(F.lit(1)).alias("calls"), exact_sum("cost").alias("cost")))
     return _with_region(by_cell, cells).groupBy("region").agg(
         F.sum("calls").alias("calls"), F.count_distinct("customer_id").alias("customers"),
