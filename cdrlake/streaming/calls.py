@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cdrlake.functions.money import exact_sum, money_sum_or_zero
 from cdrlake.functions.timecols import epoch_micros, from_epoch_micros
+from cdrlake.streaming.batches import BatchTable
 
 
 @dataclass(frozen=True)
@@ -71,68 +71,38 @@ def land_calls_stream(spark: SparkSession, source: StreamSource, landed: str,
     return spark.read.schema(stream.schema).parquet(landed)
 
 
-def overwrite_each_batch(out: str):
-    """A batch writer that replaces ``out`` with each batch (idempotent on retries)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-    return write
+def _customer_totals(out: str) -> BatchTable:
+    return BatchTable(f"{out}/customer_totals", ("service_type", "customer_id"),
+                      "service_type string, customer_id string, rev decimal(30,2), priced bigint, calls bigint")
 
 
 def service_revenue_stream(spark: SparkSession, source: StreamSource, out: str,
                            checkpoint: str) -> DataFrame:
     """Keep revenue by service current as calls arrive; exact and restartable.
 
-    Two streaming queries, each with work proportional to its batch:
-
-    * totals: a streaming aggregation by service (state is one row per
-      service) whose complete result replaces ``<out>/totals`` each batch;
-    * customers: streaming de-duplication of (service, customer) pairs,
-      whose state holds the pairs seen so far, so each batch emits only new
-      pairs; their per-service counts go to ``<out>/new_customers/batch=<id>``.
-      A retried batch rewrites its own folder, so nothing is counted twice.
-
-    The report joins the totals with the summed counts of new customers.
+    The state holds one row per service and customer.  Each batch writes the
+    rows it changed in one step, and the report is summed from them, so its
+    revenue and its customers always belong to the same calls.
     """
-    calls = source.read(spark)
-    totals = calls.groupBy("service_type").agg(
+    totals = source.read(spark).groupBy("service_type", "customer_id").agg(
         exact_sum("cost").alias("rev"), F.count("cost").alias("priced"),
         F.count(F.lit(1)).alias("calls"))
-    (run_query(totals.writeStream.outputMode("complete")
-               .option("checkpointLocation", f"{checkpoint}/totals")
-               .foreachBatch(overwrite_each_batch(f"{out}/totals"))))
-
-    def count_new(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("service_type").agg(F.count("customer_id").alias("customers"))
-         .write.mode("overwrite").parquet(f"{out}/new_customers/batch={batch_id}"))
-
-    pairs = calls.select("service_type", "customer_id").dropDuplicates(
-        ["service_type", "customer_id"])
-    (run_query(pairs.writeStream.outputMode("append")
-               .option("checkpointLocation", f"{checkpoint}/customers")
-               .foreachBatch(count_new)))
+    run_query(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_customer_totals(out).write))
     return service_revenue_report(spark, out)
 
 
 def service_revenue_report(spark: SparkSession, out: str) -> DataFrame:
-    """The current revenue-by-service report from the two streams' outputs."""
-    totals = spark.read.parquet(f"{out}/totals")
-    try:
-        added = spark.read.parquet(f"{out}/new_customers")
-        customers = added.groupBy("service_type").agg(
-            F.sum("customers").alias("unique_customers"))
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        customers = spark.createDataFrame([], "service_type string, unique_customers bigint")
-    joined = totals.join(customers, totals["service_type"].eqNullSafe(customers["service_type"]),
-                         "left")
-    return joined.select(
-        totals["service_type"],
-        F.col("rev").cast("double").alias("total_revenue"),
-        F.try_divide(F.col("rev").cast("double"), F.col("priced").cast("double"))
-        .alias("avg_revenue_per_call"),
-        F.col("calls").cast("long").alias("total_calls"),
-        F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"))
+    """The revenue-by-service report as the stream's newest batch left it."""
+    revenue, priced = F.sum("rev").cast("double"), F.sum("priced").cast("double")
+    return _customer_totals(out).current(spark).groupBy("service_type").agg(
+        revenue.alias("total_revenue"), F.try_divide(revenue, priced).alias("avg_revenue_per_call"),
+        F.sum("calls").alias("total_calls"), F.count("customer_id").alias("unique_customers"))
+
+
+def _hourly_totals(out: str) -> BatchTable:
+    return BatchTable(f"{out}/updates", ("window_start", "window_end"),
+                      "window_start timestamp_ntz, window_end timestamp_ntz, calls bigint, revenue double")
 
 
 def hourly_usage_stream(spark: SparkSession, source: StreamSource, out: str,
@@ -141,37 +111,21 @@ def hourly_usage_stream(spark: SparkSession, source: StreamSource, out: str,
 
     No watermark: a late row updates its window whenever it arrives.  State
     holds one row per hour with calls.  In update mode each batch emits only
-    the windows it changed, with their new totals, into
-    ``<out>/updates/batch=<id>``; a window's current row is the one from the
-    newest batch that touched it.
+    the windows it changed, with their new totals.
     """
     calls = source.read(spark).where(F.col("call_start_time").isNotNull())
     hourly = calls.groupBy(F.window("call_start_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("calls"), money_sum_or_zero("cost").alias("revenue"))
     shaped = hourly.select(F.col("w.start").alias("window_start"),
                            F.col("w.end").alias("window_end"), "calls", "revenue")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
-
     run_query(shaped.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+              .option("checkpointLocation", checkpoint).foreachBatch(_hourly_totals(out).write))
     return hourly_usage_table(spark, out)
 
 
 def hourly_usage_table(spark: SparkSession, out: str) -> DataFrame:
-    """Current hourly totals from the stream's batch folders."""
-    try:
-        updates = spark.read.parquet(f"{out}/updates")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
-                                         "calls bigint, revenue double")
-    newest = updates.groupBy("window_start", "window_end").agg(
-        F.max_by(F.struct("calls", "revenue"), "batch").alias("n"))
-    return newest.select("window_start", "window_end", F.col("n.calls").alias("calls"),
-                         F.col("n.revenue").alias("revenue"))
+    """Current hourly totals of the stream."""
+    return _hourly_totals(out).current(spark)
 
 
 def hourly_usage_final_stream(spark: SparkSession, source: StreamSource, out: str,

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cdrlake.plans import call_reports, stream_queries
 from cdrlake.sources.tables import read_calls
 from cdrlake.streaming import calls as sc
 from cdrlake.streaming import metrics as sm
+from cdrlake.streaming.batches import BatchTable
+from cdrlake.streaming.spend import spend_limit_stream
 from tests.compare import assert_same_rows
 
 
@@ -130,3 +133,34 @@ def test_landing_of_an_empty_table(spark, sf001, scratch_dir):
     calls.limit(0).write.parquet(f"{scratch_dir}/cdr_records.parquet")
     landed = stream_queries.cdr_stream_landing(spark, scratch_dir)
     assert landed.count() == 0 and landed.columns == [*calls.columns, "call_date"]
+
+
+def test_batch_table_reads_few_folders(spark, scratch_dir):
+    """Keys not seen since the last merge stay; a batch tried again replaces its own rows only."""
+    table = BatchTable(f"{scratch_dir}/t", ("k",), "k string, v int", merge_every=3)
+    assert table.current(spark).isEmpty()
+    expected = {}
+    for batch in range(8):
+        for attempt in (100, batch):
+            changed = {f"only{batch}": attempt, None: attempt}
+            table.write(spark.createDataFrame(list(changed.items()), "k string, v int"), batch)
+        expected |= changed
+        assert {r.k: r.v for r in table.current(spark).collect()} == expected
+    assert len({os.path.dirname(f) for f in table.current(spark).inputFiles()}) == 2  # batches 6 and 7
+
+
+def test_spend_alerts_match_sql(spark, odd, sf001):
+    for folder in (odd, sf001):
+        assert assert_same_rows(stream_queries.spend_limit_alerts(spark, folder), stream_queries.SPEND_LIMIT_ALERTS_SQL, folder) > 0
+
+
+def test_spend_alerts_do_not_depend_on_batches(spark, odd, scratch_dir):
+    """Five arrivals in order, one batch each, with a restart between them."""
+    order = Window.orderBy(F.col("created_at").asc_nulls_last(), "cdr_id")
+    calls = read_calls(spark, odd).withColumn("part", F.ntile(5).over(order)).cache()
+    source = sc.StreamSource(f"{scratch_dir}/src", recursive=True, declared_schema=read_calls(spark, odd).schema)
+    for part in range(1, 6):
+        calls.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{scratch_dir}/src/{part}")
+        got = spend_limit_stream(spark, source, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", stream_queries.SPEND_LIMIT, merge_every=2)
+    calls.unpersist()
+    assert_same_rows(got, stream_queries.SPEND_LIMIT_ALERTS_SQL, odd)
