@@ -23,9 +23,11 @@ from cdrlake.llm.text import CACHED_WORDS, map_batches, shingles
 #: Words in a window, and how many of them must not be placeholders if any is.
 WINDOW, LEAST_FIXED = 10, 5
 
-#: Benchmark windows that are sent to every task to sort out documents early.
-#: With more, all windows of all documents are joined with them instead.
-SENT_WINDOWS = 2_000_000
+#: Shorter items, such as "Yes", stand in too many texts to tell anything, and are not looked for.
+LEAST_WORDS = 5
+
+#: Leading bits of a window's hash that every task can look up before anything is joined: 8 MB for any benchmark.
+FILTER_BITS = 26
 
 #: Units of measure and money that may follow a number.
 UNITS = frozenset("""
@@ -81,14 +83,14 @@ def template(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def template_windows(texts: DataFrame, key: str, sizes: Iterable[int] = (),
-                     known: np.ndarray | None = None) -> DataFrame:
+                     marks: np.ndarray | None = None) -> DataFrame:
     """Windows of each text: ``key``, ``size``, ``window``, the values in its ``slots`` and ``literal``.
 
     Each window is returned with its literal words and no slots, and with
     placeholders if it has any and at least ``LEAST_FIXED`` other words;
     ``literal`` is the same for both.  Without ``sizes``, windows have ``WINDOW``
-    words, and a shorter text is one window.  With ``known``, sorted hashes, only
-    these windows are returned.
+    words, and a shorter text is one window.  With ``marks`` (see :func:`window_marks`),
+    only windows that are marked there are returned.
     """
     sizes = sorted(set(sizes))
     schema = (f"{key} {texts.schema[key].dataType.simpleString()}, size int, window long, slots array<string>, "
@@ -105,8 +107,9 @@ def template_windows(texts: DataFrame, key: str, sizes: Iterable[int] = (),
                 # Both kinds at once; windows across the seam are left out.
                 both = shingles(np.concatenate([words_only, coded]), size)
                 wanted = np.ones(len(both), bool)
-                if known is not None and len(known):
-                    wanted = known[np.minimum(np.searchsorted(known, both), len(known) - 1)] == both
+                if marks is not None:
+                    place = both >> np.uint64(64 - FILTER_BITS)
+                    wanted = marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
                     if not wanted.any():
                         continue
                 literal = both[:len(words) - size + 1]
@@ -128,23 +131,35 @@ def template_windows(texts: DataFrame, key: str, sizes: Iterable[int] = (),
     return (texts.where(F.col("text").isNotNull()).select(key, "text").mapInArrow(map_batches(windows), schema))
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, sent_windows: int = SENT_WINDOWS) -> DataFrame:
+def window_marks(windows: DataFrame) -> np.ndarray:
+    """A bit for each value of the leading ``FILTER_BITS`` bits of a hash: 1 if a ``window`` has it.
+
+    A window without a mark is none of them; one with a mark may be.  The size
+    is the same for any number of windows.
+    """
+    # The functions count places and parts from 1.
+    place = F.shiftrightunsigned("window", 64 - FILTER_BITS) + 1
+    parts = windows.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    marks = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for row in parts:
+        bits = np.frombuffer(row["bits"], np.uint8)
+        marks[(row["part"] - 1) * len(bits):row["part"] * len(bits)] = bits
+    return marks
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """text_key (a digest of the text), item_id and windows: how many of an item's windows a text holds.
 
-    Items shorter than a window are looked up whole.  A window that several
-    items have counts for each of them.  Missing texts and items hold nothing.
+    Items shorter than a window are looked up whole, from ``LEAST_WORDS`` words.
+    A window that several items have counts for each of them.  Missing texts
+    and items hold nothing.
     """
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-    wanted = template_windows(items, "item_id").distinct()
-    some = wanted.select("size", "window").distinct().limit(sent_windows + 1).toPandas()
-    if some.empty:
-        sizes, known = [WINDOW], np.array([0], np.uint64)
-    elif len(some) <= sent_windows:
-        sizes, known = some["size"].unique().tolist(), np.sort(some["window"].to_numpy().view(np.uint64))
-    else:
-        sizes, known = [row["size"] for row in wanted.select("size").distinct().collect()], None  # at most WINDOW rows
+    wanted = template_windows(items, "item_id").where(F.col("size") >= LEAST_WORDS).distinct()
+    sizes = [row["size"] for row in wanted.select("size").distinct().collect()]  # at most WINDOW rows
     keyed = documents.select(F.md5(F.col("text").cast("binary")).alias("text_key"), "text")
-    found = (template_windows(keyed, "text_key", sizes, known).drop("literal")
+    found = (template_windows(keyed, "text_key", sizes or [WINDOW], window_marks(wanted)).drop("literal")
              .withColumnRenamed("slots", "values").distinct())
     pairs = F.size(F.array_distinct(F.arrays_zip("slots", "values")))
     matched = found.join(wanted, ["size", "window"]).where(

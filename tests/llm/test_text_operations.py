@@ -208,10 +208,9 @@ def test_benchmark_questions_with_other_values(spark):
     rows = [(1, question), (2, "Well. " + other), (3, " ".join(mixed.split()[2:15])), (4, "An ordinary text."), (5, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(1, question), (2, None)], "item_id long, text string")
-    for sent in (decontamination.SENT_WINDOWS, 0):
-        keys = {r.text_key for r in decontamination.find_leaks(documents, items, sent).collect()}
-        assert {hashlib.md5(t.encode()).hexdigest() for _, t in rows[:2]} <= keys
-        assert hashlib.md5(rows[3][1].encode()).hexdigest() not in keys
+    keys = {r.text_key for r in decontamination.find_leaks(documents, items).collect()}
+    assert {hashlib.md5(t.encode()).hexdigest() for _, t in rows[:2]} <= keys
+    assert hashlib.md5(rows[3][1].encode()).hexdigest() not in keys
     assert 4 in {r.doc_id for r in decontamination.without_leaks(documents, items).collect()}
 
 
@@ -222,9 +221,24 @@ def test_exact_copies_match_whatever_surrounds_them(spark):
             (3, "What is 18 times 23?")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame(list(enumerate(questions, 1)), "item_id long, text string")
-    for sent in (decontamination.SENT_WINDOWS, 0):
-        got = {(r.text_key, r.item_id, r.windows) for r in decontamination.find_leaks(documents, items, sent).collect()}
-        assert got == {(hashlib.md5(t.encode()).hexdigest(), i, 1) for i, t in rows[:2]}
+    got = {(r.text_key, r.item_id, r.windows) for r in decontamination.find_leaks(documents, items).collect()}
+    assert got == {(hashlib.md5(t.encode()).hexdigest(), i, 1) for i, t in rows[:2]}
+
+
+def test_items_of_a_few_words_are_not_looked_for(spark):
+    """Made-up items; ordinary documents hold the short ones by chance."""
+    documents = spark.createDataFrame([(1, "Yes, we went there on Monday."), (2, "Is the old mill still open?")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Yes"), (2, "on Monday"), (3, "Is the old mill still open?")], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.without_leaks(documents, items).collect()] == [1]
+
+
+def test_marks_find_every_window(spark):
+    """Hashes over the whole range, the least and the greatest included."""
+    rng = random.Random(5)
+    hashes = [0, -1, 2**63 - 1, -2**63] + [rng.randrange(-2**63, 2**63) for _ in range(500)]
+    marks = decontamination.window_marks(spark.createDataFrame([(h,) for h in hashes], "window long"))
+    places = {(h % 2**64) >> (64 - decontamination.FILTER_BITS) for h in hashes}
+    assert set(np.flatnonzero(np.unpackbits(marks, bitorder="little")).tolist()) == places
 
 
 def test_every_item_of_a_document_is_named(spark):
