@@ -16,28 +16,16 @@ from cdrlake.streaming.spend import spend_limit_stream
 from tests.compare import assert_same_rows
 
 
-def _stage(spark, folder, target, parts):
-    """Split the call table into ``parts`` files written one after another."""
-    calls = read_calls(spark, folder).withColumn("__p", F.pmod(F.col("cdr_id"), F.lit(parts)))
-    for i in range(parts):
-        calls.where(F.col("__p") == i).drop("__p").coalesce(1).write.parquet(f"{target}/p{i}")
-
-
-def test_landing_survives_restart(spark, sf001, scratch_dir):
-    src = os.path.join(scratch_dir, "src")
-    _stage(spark, sf001, src, 4)
-    source = sc.StreamSource(src, "*.parquet", max_files_per_trigger=1, recursive=True)
-    landed, ckpt = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "ckpt")
-    first = sc.land_calls_stream(spark, sc.StreamSource(src + "/p0", "*.parquet"), landed,
-                                 ckpt + "0")
-    assert first.count() > 0
-    # A second query over the whole folder with its own checkpoint, run twice:
-    # the second run finds nothing new and must not duplicate anything.
-    for _ in range(2):
-        out = sc.land_calls_stream(spark, source, landed + "2", ckpt + "2")
-    total = read_calls(spark, sf001).count()
-    assert out.count() == total == out.select("cdr_id").distinct().count()
-    assert "call_date" in out.columns
+def test_landing_resumes_with_what_is_new(spark, sf001, scratch_dir):
+    """Calls arrive between the runs; a run with nothing new repeats nothing."""
+    calls = read_calls(spark, sf001)
+    source = sc.StreamSource(f"{scratch_dir}/src", recursive=True)
+    for part, expected in ((0, calls.where("cdr_id % 2 = 0").count()), (1, calls.count()), (None, calls.count())):
+        if part is not None:
+            calls.where(F.col("cdr_id") % 2 == part).coalesce(1).write.parquet(f"{scratch_dir}/src/{part}")
+        landed = sc.land_calls_stream(spark, source, f"{scratch_dir}/landed", f"{scratch_dir}/ckpt")
+        assert landed.count() == landed.select("cdr_id").distinct().count() == expected
+    assert "call_date" in landed.columns
 
 
 def test_stream_landing_query_matches_table(spark, odd):
