@@ -61,9 +61,10 @@ def influence_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     ``check_every`` rounds), which damping guarantees.  No links, no ranks.  Ranks sum to 1.  Each round's
     ranks are checkpointed: the next round reads them three times, and the
     checkpoint also truncates the plan, which would otherwise grow with
-    every round.
+    every round.  Tables with a row per node are merged, not broadcast: in
+    every round, a broadcast would send one of them through Spark's driver.
     """
-    out_w = links.groupBy("src").agg(F.sum("calls").alias("w_out"))
+    out_w = links.groupBy("src").agg(F.sum("calls").alias("w_out")).hint("merge")
     norm = _checkpoint(links.join(out_w, "src").select(
         "src", "dst", (F.col("calls") / F.col("w_out")).alias("p")))
     nodes = (links.select(F.col("src").alias("node"))
@@ -73,13 +74,13 @@ def influence_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     n = nodes.count()
     ranks = _checkpoint(nodes.select("node", "dangling", F.lit(1.0 / max(n, 1)).alias("rank")))
     for i in count(1):
-        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         dangling = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
         # ``dangling`` is one row: a bounded broadcast.
         new = (ranks.select("node", "dangling", F.col("rank").alias("old"))
-               .join(contrib, "node", "left")
+               .join(contrib.hint("merge"), "node", "left")
                .crossJoin(F.broadcast(dangling))
                .select("node", "dangling", "old",
                        (F.lit((1 - damping) / max(n, 1))

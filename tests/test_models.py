@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cdrlake.operators import segments
+from cdrlake.operators import graph, segments
 from cdrlake.plans import model_queries as mq
 from tests.compare import duck_rows
 
@@ -44,6 +44,20 @@ def test_components_split_chains(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x"}
 
 
+def test_influence_rank_broadcasts_no_table_of_nodes(spark, monkeypatch):
+    plans, checkpoint = [], graph._checkpoint
+
+    def kept(table):
+        made = checkpoint(table)
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return made
+
+    monkeypatch.setattr(graph, "_checkpoint", kept)
+    links = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1)], "src string, dst string, calls long")
+    assert graph.influence_rank(links, tol=0.1).count() == 3
+    assert len(plans) > 5 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_influence_rank_matches_power_iteration(spark, odd, links):
     nodes = sorted({a for a, _, _ in links} | {b for _, b, _ in links})
     idx = {n: i for i, n in enumerate(nodes)}
