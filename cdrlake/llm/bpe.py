@@ -181,13 +181,17 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four bytes each, lowest byte first."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(self.known)
+        # Split twice: the chunks of many texts at once would take several times the memory of the texts.
+        split = lambda text: text.replace("\n", " ").split(" ")
+        chunks: set[str] = set()
+        for text in texts:
+            chunks.update(split(text))
+        new = chunks.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = set().union(*split)
+            new = chunks
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        return [b"".join(map(self.known.__getitem__, split(text))) for text in texts]
 
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -61,7 +61,7 @@ def score_documents(documents: DataFrame, model: BoostedTrees, column: str = "sc
     """
     def start():
         def score(texts: list[str]) -> list[pa.Array]:
-            _, values = statistics_of([text.encode() for text in texts], WordHashes())
+            _, values = statistics_of((text.encode() for text in texts), WordHashes())
             return [pa.array(model.score(values))]
         return score
 
@@ -78,5 +78,6 @@ def quality_scores(documents: DataFrame, labels: DataFrame, accept: float = 0.7)
 
 def good_documents(documents: DataFrame, labels: DataFrame, accept: float = 0.5) -> DataFrame:
     """The documents whose score is at least ``accept``, with their own columns."""
-    scored = score_documents(documents.select(F.struct("*").alias("document"), "text"), fit_quality(documents, labels))
-    return scored.where(F.col("score") >= accept).select("document.*")
+    # Longer than any other name, so the documents can have a score of their own.
+    score = "score" + "_" * max(map(len, documents.columns))
+    return score_documents(documents, fit_quality(documents, labels), score).where(F.col(score) >= accept).drop(score)

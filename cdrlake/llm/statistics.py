@@ -6,6 +6,8 @@ an empty text has zeros throughout.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from cdrlake.llm.text import WordHashes, shingles
@@ -75,7 +77,7 @@ def document_statistics(text: bytes, words: list[bytes], hashes: np.ndarray,
             float(_IS_MARK[last].mean()), float(max(marks))]
 
 
-def statistics_of(texts: list[bytes], cache: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def statistics_of(texts: Iterable[bytes], cache: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Rule counts and statistics of many texts, one row each."""
     counts, values = [], []
     for text in texts:

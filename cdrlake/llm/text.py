@@ -76,15 +76,18 @@ def with_text_columns(documents: DataFrame, added: dict[str, str],
 
     ``start`` runs once in each task and gives the function that turns many texts
     into the columns of ``added`` (name to type).  A missing text is empty.
+    The workers hold each text once, within its row.
     """
     kept = documents.drop(*added)
-    rows = kept.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = kept.select(F.struct("*").alias("row"))
     schema = rows.select("row", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
+    place = [name.lower() for name in kept.columns].index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = None
         for batch in batches:
             function = function or start()
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *function(batch.column("text").to_pylist())], schema.names)
+            texts = batch.column("row").field(place).fill_null("").to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *function(texts)], schema.names)
 
     return rows.mapInArrow(run, schema).select("row.*", *added)

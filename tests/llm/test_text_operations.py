@@ -157,6 +157,15 @@ def test_clashing_columns_pass_through(spark):
     assert sorted(map(tuple, kept.collect())) == rows and kept.columns == documents.columns
 
 
+def test_workers_get_each_text_once(spark, monkeypatch):
+    documents = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    sent, send = [], type(documents).mapInArrow
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda self, *a: sent.append(self.schema.simpleString()) or send(self, *a))
+    kept = quality_classifier.good_documents(documents, spark.createDataFrame([], "doc_id long, quality int"), accept=0.0)
+    assert sorted(map(tuple, kept.collect())) == [(1, "some words"), (2, None)]
+    assert sent[-1].count("text:") == 1
+
+
 def test_bare_places_count_as_owners(spark):
     """The credentials here are made up for the test."""
     rows = [(i, "see example99example here", f"s{i}") for i in range(6)] + [(9, "password=example99example", "s1")]
